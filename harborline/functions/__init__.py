@@ -11,6 +11,7 @@ from harborline.functions.columns import (
     plain_number_text,
     read_amount,
     read_int,
+    ratio_half_up,
     read_long,
     restrict_domain,
     round_avg_half_up,
@@ -23,6 +24,6 @@ from harborline.functions.columns import (
 __all__ = [
     "coalesce_present", "date_key", "extract_offset", "first_present", "is_missing",
     "null_sentinels", "pct_half_up", "plain_number_text", "read_amount", "read_int",
-    "read_long", "restrict_domain", "round_avg_half_up", "round_sum_half_up", "standardize_codes", "strip_ws",
+    "ratio_half_up", "read_long", "restrict_domain", "round_avg_half_up", "round_sum_half_up", "standardize_codes", "strip_ws",
     "violated",
 ]

@@ -136,6 +136,15 @@ def pct_half_up(numerator: Column, denominator: Column, places: int = 2) -> Colu
     return F.when(den > 0, (q / F.lit(scale)).cast("double"))
 
 
+def ratio_half_up(numerator: Column, denominator: Column, places: int = 4) -> Column:
+    """``numerator / denominator`` rounded half up to ``places`` decimals, exactly (counts >= 0)."""
+    scale = 10 ** places
+    num = numerator.cast("decimal(38,0)") * F.lit(2 * scale).cast("decimal(38,0)")
+    den = F.when(denominator > 0, denominator).cast("decimal(38,0)")
+    q = _floor_div((num + den).cast("decimal(38,0)"), (den * 2).cast("decimal(38,0)"))
+    return F.when(den > 0, (q / F.lit(scale)).cast("double"))
+
+
 def round_avg_half_up(total: Column, count: Column, places: int = 2) -> Column:
     """``total / count`` rounded half up (away from zero) to ``places`` decimals, exactly.
 
