@@ -106,7 +106,11 @@ def joined(bronze_claims: DataFrame, bronze_policies: DataFrame, **join_opts) ->
     Keeps the lineage columns ``claim_loaded``, ``policy_loaded`` and
     ``claim_file_path`` beside the silver columns; no row is dropped yet.
     """
-    j = enrich_join(parse(bronze_claims), policy_dates(bronze_policies), ["policyid"], **join_opts)
+    if bronze_claims.isStreaming or bronze_policies.isStreaming:
+        # Two streams: a stream-stream inner join with no time bound (state kept for both sides).
+        j = parse(bronze_claims).join(policy_dates(bronze_policies), ["policyid"], "inner")
+    else:
+        j = enrich_join(parse(bronze_claims), policy_dates(bronze_policies), ["policyid"], **join_opts)
     incident = F.date_add(F.col("policy_bind_date"), F.col("incident_happened_in_days"))
     logged = F.date_add(incident, F.col("claim_logged_in_days"))
     processed = F.date_add(logged, F.col("claim_processed_in_days"))
