@@ -106,10 +106,10 @@ def date_key(c: Column | str, fmt: str = "dd-MM-yyyy HH:mm", shape: str = SALE_T
 
 
 def plain_number_text(c: Column | str) -> Column:
-    """A number as plain decimal text, never in exponent form.
+    """A floating-point number as plain decimal text, never in exponent form.
 
-    Integers print as digits; doubles print their shortest decimal form with at
-    least one digit after the point (``-1500.0``, ``168.66``, ``98765430.0``).
+    Prints the shortest decimal form with at least one digit after the point
+    (``-1500.0``, ``168.66``, ``98765430.0``); cast integer columns to text directly.
     """
     c = _col(c)
     as_dec = c.try_cast("decimal(38,10)").cast("string")

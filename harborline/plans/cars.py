@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harborline.functions.columns import plain_number_text
 from harborline.operators.quality import (
     DROP, WARN, Expectation, IssueRule, IssueSpec, expect_drop, expectation_metrics,
     issue_log, quarantine, record_label,
@@ -86,7 +85,7 @@ def issue_spec(table: str = TABLE) -> IssueSpec:
                   "A car without a name cannot be shown in inventory or pricing reports.",
                   "Fill in the make and model name."),
         IssueRule("km_driven", "invalid_km_driven", lambda: _c("km_driven").isNull() | (_c("km_driven") < 0),
-                  lambda: _or_null_text(plain_number_text(_c("km_driven"))),
+                  lambda: _or_null_text(_c("km_driven").cast("string")),
                   "Missing or negative distance makes used-car valuations unreliable.",
                   "Read the odometer value again and store it as a whole number of km."),
         IssueRule("fuel", "unknown_fuel_type", lambda: _c("fuel").isNotNull() & ~_c("fuel").isin(*FUELS),
