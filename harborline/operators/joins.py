@@ -24,18 +24,18 @@ def find_hot_keys(df: DataFrame, on: Sequence[str], min_share: float = 0.01,
                   max_hot_keys: int = 256, min_rows: int = 2) -> tuple[list[tuple], int]:
     """Keys holding at least ``min_share`` of the rows, most frequent first.
 
-    Returns ``(hot, total)`` where ``hot`` is a list of ``(*key, count)``.  The
-    per-key counts use map-side partial aggregation; at most ``max_hot_keys`` rows
-    ever reach the driver (no more than ``1 / min_share`` keys can qualify anyway).
+    Returns ``(hot, total)`` where ``hot`` is a list of ``(*key, count)`` and
+    ``total`` counts all rows.  The per-key counts use map-side partial
+    aggregation; at most ``max_hot_keys`` rows ever reach the driver (no more than
+    ``1 / min_share`` keys can qualify anyway).
     """
+    total = df.count()
+    if total == 0:
+        return [], 0
     keyed = df.select(*on)
     for k in on:
         keyed = keyed.where(F.col(k).isNotNull())
     counts = keyed.groupBy(*on).agg(F.count(F.lit(1)).alias("__n"))
-    stats = counts.agg(F.sum("__n").alias("total")).collect()
-    total = int(stats[0]["total"] or 0)
-    if total == 0:
-        return [], 0
     threshold = max(min_rows, int(math.ceil(min_share * total)))
     limit = min(max_hot_keys, int(math.ceil(1 / min_share)) + 1)
     top = (counts.filter(F.col("__n") >= threshold)

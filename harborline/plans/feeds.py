@@ -18,12 +18,26 @@ BRONZE = {
 ENTITIES = ("customers", "policy", "cars", "sales", "claims")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer tasks than the cluster has cores over all cores.
+
+    A small table stored as one row group is read by a single task; the jobs on it
+    are CPU-bound, so a round-robin repartition of that (small) input pays off.
+    Large inputs already have more splits than cores and are returned unchanged,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored table ``<folder>/<name>.parquet`` (or ``<folder>/<name>`` when that exists)."""
     path = os.path.join(folder, f"{name}.parquet")
     if not os.path.exists(path) and os.path.exists(os.path.join(folder, name)):
         path = os.path.join(folder, name)
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
 
 
 def bronze(spark: SparkSession, folder: str, entity: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harborline.operators.retrieval import (
-    HashedTermEncoder, assemble_answers, chunk_words, embed_text, hashed_term_vector, knn_search,
+    HashedTermEncoder, assemble_answers, chunk_words, embed_text, knn_search, with_hashed_vector,
 )
 
 CHUNK_WORDS = 200
@@ -59,7 +59,7 @@ def policy_chunks(documents: DataFrame) -> DataFrame:
 
 def hashed_vectors(df: DataFrame, text_col: str, out_col: str = "vector") -> DataFrame:
     """Attach the Spark-native hashed-term vector of ``text_col``."""
-    return df.withColumn(out_col, hashed_term_vector(F.col(text_col)))
+    return with_hashed_vector(df, text_col, out_col)
 
 
 def encoded_vectors(df: DataFrame, text_col: str, encoder=None, out_col: str = "vector") -> DataFrame:
