@@ -33,55 +33,82 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], q: float = 0.95, accurac
                     max_candidates: int = 100_000, max_rounds: int = 6) -> dict:
     """Exact nearest-rank q-quantiles: the smallest v with at least q of the non-NULL values <= v.
 
-    NULL when a column has no values.  Rows are never collected; only scalars and at
-    most ``max_candidates`` (value, count) pairs from inside a bracket reach the driver.
+    NULL when a column has no values.  All columns share each pass: (1) counts and
+    a sketch bracket around rank ceil(q*n), (2) counts below and inside the bracket,
+    (3) the few (value, count) pairs inside it.  Rows are never collected; at most
+    ``max_candidates`` pairs per column reach the driver, and a bracket that is
+    still too wide is narrowed again over its own rows.
     """
-    return {c: _exact_quantile(df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull()),
-                               q, accuracy, max_candidates, max_rounds) for c in cols}
-
-
-def _exact_quantile(values: DataFrame, q: float, accuracy: int, max_candidates: int, max_rounds: int):
     eps = 1.0 / accuracy
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()[0]
-    n = int(stats["n"])
-    if n == 0:
-        return None
-    k = nearest_rank(q, n)
-    lo, hi = float(stats["lo"]), float(stats["hi"])
-    below = 0                      # rows strictly below ``lo`` in the original column
+    lo_q, hi_q = max(0.0, q - 2 * eps), min(1.0, q + 2 * eps)
+    vals = {c: F.col(c).cast("double") for c in cols}
+    first = df.agg(*[x for c in cols for x in (
+        F.count(vals[c]).alias(f"n_{c}"),
+        F.percentile_approx(vals[c], [lo_q, hi_q], accuracy).alias(f"b_{c}"),
+        F.min(vals[c]).alias(f"min_{c}"), F.max(vals[c]).alias(f"max_{c}"))]).collect()[0]
+    state = {}
+    for c in cols:
+        n = int(first[f"n_{c}"])
+        if n == 0:
+            continue
+        b = first[f"b_{c}"]
+        state[c] = {"k": nearest_rank(q, n), "lo": float(b[0]), "hi": float(b[1]),
+                    "min": float(first[f"min_{c}"]), "max": float(first[f"max_{c}"])}
+    if state:
+        counts = df.agg(*[x for c, st in state.items() for x in (
+            F.count_if(vals[c] < st["lo"]).alias(f"below_{c}"),
+            F.count_if((vals[c] >= st["lo"]) & (vals[c] <= st["hi"])).alias(f"in_{c}"))]).collect()[0]
+        for c, st in state.items():
+            below, inside = int(counts[f"below_{c}"]), int(counts[f"in_{c}"])
+            if not (below < st["k"] <= below + inside):
+                # The sketch missed (should not happen): fall back to the full range.
+                st.update(lo=st["min"], hi=st["max"], below=0)
+            else:
+                st["below"] = below
+    out = {c: None for c in cols}
+    for c, st in state.items():
+        values = df.select(vals[c].alias("v")).where(F.col("v").isNotNull())
+        out[c] = _exact_quantile(values, st["k"], st["lo"], st["hi"], st["below"], accuracy, max_candidates,
+                                 max_rounds)
+    return out
+
+
+def _exact_quantile(values: DataFrame, k: int, lo: float, hi: float, below: int, accuracy: int,
+                    max_candidates: int, max_rounds: int):
+    """The rank-k value, known to lie in [lo, hi] with ``below`` values under lo."""
+    eps = 1.0 / accuracy
     current = values
     for _ in range(max_rounds):
         m = current.where((F.col("v") >= lo) & (F.col("v") <= hi))
+        pairs = m.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+        few = pairs.limit(max_candidates + 1).collect()
+        if len(few) <= max_candidates:
+            return _walk(sorted((float(r["v"]), int(r["c"])) for r in few), k - below)
         inside_n = m.count()
-        if inside_n <= max_candidates:
-            return _rank_in(m, k - below)
-        # Narrow the bracket around rank k with a sketch over the current candidates.
         target = (k - below) / inside_n
-        lo_q, hi_q = max(0.0, target - 2 * eps), min(1.0, target + 2 * eps)
-        brk = m.agg(F.percentile_approx("v", [lo_q, hi_q], accuracy).alias("b")).collect()[0]["b"]
+        brk = m.agg(F.percentile_approx("v", [max(0.0, target - 2 * eps), min(1.0, target + 2 * eps)],
+                                        accuracy).alias("b")).collect()[0]["b"]
         new_lo, new_hi = float(brk[0]), float(brk[1])
         cnt = m.agg(F.count_if(F.col("v") < new_lo).alias("below"),
                     F.count_if((F.col("v") >= new_lo) & (F.col("v") <= new_hi)).alias("inside")).collect()[0]
         nb, ni = int(cnt["below"]), int(cnt["inside"])
-        if not (nb < k - below <= nb + ni):
-            # The sketch missed (should not happen); widen to the full current range.
-            max_candidates = max(max_candidates, inside_n)
-            continue
-        below += nb
-        lo, hi = new_lo, new_hi
-        current = m
-    return _rank_in(current.where((F.col("v") >= lo) & (F.col("v") <= hi)), k - below)
+        if nb < k - below <= nb + ni:
+            below, lo, hi, current = below + nb, new_lo, new_hi, m
+        else:
+            max_candidates = inside_n
+    m = current.where((F.col("v") >= lo) & (F.col("v") <= hi))
+    rows = m.groupBy("v").agg(F.count(F.lit(1)).alias("c")).collect()
+    return _walk(sorted((float(r["v"]), int(r["c"])) for r in rows), k - below)
 
 
-def _rank_in(values: DataFrame, rank: int):
-    """The value of 1-based ``rank`` among ``values`` (few distinct values expected)."""
-    pairs = values.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect()
+def _walk(pairs, rank: int):
+    """The value of 1-based ``rank`` in sorted (value, count) pairs."""
     seen = 0
-    for r in pairs:
-        seen += int(r["c"])
+    for v, c in pairs:
+        seen += c
         if seen >= rank:
-            return float(r["v"])
-    return float(pairs[-1]["v"]) if pairs else None
+            return v
+    return pairs[-1][0] if pairs else None
 
 
 @dataclass(frozen=True)

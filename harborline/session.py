@@ -77,9 +77,11 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     Cuts lineage, so later stages re-read stored rows instead of recomputing them,
     and a lost executor does not force the upstream plan to run again.
     """
+    from harborline.plans.feeds import spread
+
     path = fresh_work_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
 
 
 _SHIPPED: set[str] = set()
