@@ -114,7 +114,7 @@ def _lines(content: Column) -> Column:
 def _split_fields(line: Column, width: int) -> Column:
     """The fields of one CSV line (double quotes honoured), as an array of ``width`` strings."""
     schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE", "inputBufferSize": "4096"})
+    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE", "escape": "\"", "inputBufferSize": "4096"})
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 

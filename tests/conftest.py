@@ -30,7 +30,7 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="harborline-tests-")
-    session = build_session(master="local[4]", shuffle_partitions=4,
+    session = build_session(master="local[2]", shuffle_partitions=2,
                             extra={"spark.checkpoint.dir": scratch, "spark.sql.adaptive.enabled": "true"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
