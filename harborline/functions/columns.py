@@ -162,3 +162,51 @@ def round_avg_half_up(total: Column, count: Column, places: int = 2) -> Column:
 def round_sum_half_up(total: Column, places: int = 2) -> Column:
     """An exact decimal sum rounded half up to ``places`` decimals, as a double."""
     return F.round(total, places).cast("double")
+
+
+def repair_swapped(a: Column, b: Column, b_domain: Iterable[str]) -> tuple[Column, Column]:
+    """Swap two fields when ``a`` holds a value of ``b``'s domain (fields filled in the wrong order)."""
+    swapped = a.isin(*b_domain)
+    return F.when(swapped, b).otherwise(a), F.when(swapped, a).otherwise(b)
+
+
+def cast_column(c: Column | str, type_name: str, strict: bool = False) -> Column:
+    """Cast text to ``type_name``: strict raises on bad text (ANSI cast), lenient gives NULL.
+
+    Lenient integer reading accepts only signed-digit text and amounts only decimal
+    text, so ``1.5`` is not read as an integer and ``$1,200`` is not an amount.
+    """
+    c = _col(c)
+    if strict:
+        return c.cast(type_name)
+    if type_name in ("bigint", "long"):
+        return read_long(c)
+    if type_name in ("int", "integer"):
+        return read_int(c)
+    if type_name == "double":
+        return read_amount(c)
+    return c.try_cast(type_name)
+
+
+def chain_dates(anchor: Column, offsets: Iterable[Column]) -> list[Column]:
+    """Dates reached by adding each offset to the previous date; a NULL carries forward."""
+    out, current = [], anchor
+    for off in offsets:
+        current = F.date_add(current, off)
+        out.append(current)
+    return out
+
+
+def processing_days(logged_offset: Column, processed_offset: Column, literal: bool = False) -> Column:
+    """Days from logging to processing: the processed offset.
+
+    ``literal=True`` gives the older formula (processed offset minus twice the logged
+    offset), which can be negative.
+    """
+    return processed_offset - 2 * logged_offset if literal else processed_offset
+
+
+def flag_rules(rules: Mapping[str, Column]) -> list[Column]:
+    """One 0/1 column per named predicate; a NULL predicate gives 0."""
+    return [F.when(F.coalesce(pred, F.lit(False)), F.lit(1)).otherwise(F.lit(0)).alias(name)
+            for name, pred in rules.items()]

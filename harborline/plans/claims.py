@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harborline.functions.columns import (
-    extract_offset, is_missing, null_sentinels, read_amount, read_int, read_long, restrict_domain,
+    chain_dates, extract_offset, flag_rules, is_missing, null_sentinels, processing_days, read_amount, read_int,
+    read_long, restrict_domain,
 )
 from harborline.operators.joins import enrich_join
 from harborline.operators.quality import (
@@ -100,7 +101,8 @@ def policy_dates(bronze_policies: DataFrame) -> DataFrame:
     )
 
 
-def joined(bronze_claims: DataFrame, bronze_policies: DataFrame, **join_opts) -> DataFrame:
+def joined(bronze_claims: DataFrame, bronze_policies: DataFrame, literal_days: bool = False,
+           **join_opts) -> DataFrame:
     """Claims joined to raw policies, with dates, processing days and fraud flags.
 
     Keeps the lineage columns ``claim_loaded``, ``policy_loaded`` and
@@ -111,31 +113,26 @@ def joined(bronze_claims: DataFrame, bronze_policies: DataFrame, **join_opts) ->
         j = parse(bronze_claims).join(policy_dates(bronze_policies), ["policyid"], "inner")
     else:
         j = enrich_join(parse(bronze_claims), policy_dates(bronze_policies), ["policyid"], **join_opts)
-    incident = F.date_add(F.col("policy_bind_date"), F.col("incident_happened_in_days"))
-    logged = F.date_add(incident, F.col("claim_logged_in_days"))
-    processed = F.date_add(logged, F.col("claim_processed_in_days"))
+    incident, logged, processed = chain_dates(
+        F.col("policy_bind_date"),
+        [F.col("incident_happened_in_days"), F.col("claim_logged_in_days"), F.col("claim_processed_in_days")])
     injury = F.col("injury_amount")
-
-    def flag(cond):
-        return F.when(F.coalesce(cond, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
-
-    return j.select(
-        "*",
+    dated = j.select(
+        *[c for c in j.columns if c != "policy_bind_date"],
         incident.alias("incident_date"),
         logged.alias("claim_logged_on"),
         processed.alias("claim_processed_on"),
-        F.col("claim_processed_in_days").alias("days_to_process_claim"),
-    ).select(
-        *[c for c in j.columns if c not in ("policy_bind_date",)],
-        "incident_date", "claim_logged_on", "claim_processed_on", "days_to_process_claim",
-        flag((injury > HIGH_INJURY) & (F.col("__report_raw") != "YES")).alias("flag_high_amount_no_report"),
-        flag((F.col("incident_type") == "Vehicle Theft") & (F.col("authorities_contacted") == "None"))
-        .alias("flag_theft_no_authority"),
-        flag((F.col("incident_severity") == "Minor Damage") & (injury > HIGH_INJURY))
-        .alias("flag_damage_severity_mismatch"),
-        flag((F.col("witnesses") == 0) & (injury > NO_WITNESS_INJURY)).alias("flag_no_witness_high_claim"),
-        flag(processed.isNull()).alias("flag_unprocessed_claim"),
+        processing_days(F.col("claim_logged_in_days"), F.col("claim_processed_in_days"), literal_days)
+        .alias("days_to_process_claim"),
     )
+    return dated.select("*", *flag_rules({
+        "flag_high_amount_no_report": (injury > HIGH_INJURY) & (F.col("__report_raw") != "YES"),
+        "flag_theft_no_authority": (F.col("incident_type") == "Vehicle Theft")
+        & (F.col("authorities_contacted") == "None"),
+        "flag_damage_severity_mismatch": (F.col("incident_severity") == "Minor Damage") & (injury > HIGH_INJURY),
+        "flag_no_witness_high_claim": (F.col("witnesses") == 0) & (injury > NO_WITNESS_INJURY),
+        "flag_unprocessed_claim": F.col("claim_processed_on").isNull(),
+    }))
 
 
 EXPECTATIONS = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harborline.functions.columns import first_present, plain_number_text, standardize_codes
+from harborline.functions.columns import first_present, plain_number_text, repair_swapped, standardize_codes
 from harborline.operators.quality import (
     DROP, WARN, Expectation, IssueRule, IssueSpec, expect_drop, expectation_metrics,
     issue_log, quarantine, record_label,
@@ -46,16 +46,15 @@ def region_standard(raw):
 
 def project(bronze: DataFrame) -> DataFrame:
     """Silver columns before any row is dropped: merged aliases, standard regions, repaired swaps."""
-    raw_edu = first_present(bronze, EDUCATION_ALIASES)
-    raw_mar = first_present(bronze, MARITAL_ALIASES)
-    swapped = raw_edu.isin(*MARITAL)
+    education, marital = repair_swapped(first_present(bronze, EDUCATION_ALIASES),
+                                        first_present(bronze, MARITAL_ALIASES), MARITAL)
     return bronze.select(
         first_present(bronze, ID_ALIASES).cast("bigint").alias("customer_id"),
         region_standard(first_present(bronze, REGION_ALIASES)).alias("region"),
         F.col("State").alias("state"),
         first_present(bronze, CITY_ALIASES).alias("city"),
-        F.when(swapped, raw_mar).otherwise(raw_edu).alias("education"),
-        F.when(swapped, raw_edu).otherwise(raw_mar).alias("marital_status"),
+        education.alias("education"),
+        marital.alias("marital_status"),
         F.col("Job").alias("job"),
         F.col("Default").cast("bigint").alias("default_flag"),
         F.col("Balance").cast("double").alias("balance"),

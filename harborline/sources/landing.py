@@ -248,6 +248,12 @@ def ingest_feed(landing: DataFrame, feed: str, load_time: Column | None = None)
                                                                                                    load_time)
 
 
+def ingest_folder(spark: SparkSession, root: str, feed: str, load_time: Column | None = None) -> DataFrame:
+    """Raw rows of the files of one feed found anywhere under ``root`` (real files on storage)."""
+    pattern = (CSV_FEEDS.get(feed) or JSON_FEEDS[feed])["pattern"]
+    return ingest_feed(read_landing_folder(spark, root, pattern), feed, load_time)
+
+
 def header_variants(landing: DataFrame) -> DataFrame:
     """Distinct header lines per CSV feed: names, column count, files and first arrival."""
     parts = []

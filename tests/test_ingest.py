@@ -161,3 +161,19 @@ def test_header_drift_and_odd_files(spark):
     assert rows[8]["Reg"] == "W" and rows[8]["Balance"] is None and rows[8]["Email_Opt_In"] is True
     assert json.loads(rows[8]["_rescued_data"]) == {"Balance": "1,204.50", "_file_path": "/in/a/customers_2.csv"}
     assert rows[7]["Email_Opt_In"] is None
+
+
+def test_real_files_in_a_folder(spark, tmp_path):
+    # Made-up files for the test, in nested folders, one not matching the feed pattern.
+    (tmp_path / "2026" / "01").mkdir(parents=True)
+    (tmp_path / "2026" / "01" / "cars_20260101_1.csv").write_text(
+        "car_id,name,km_driven,fuel\n1,Kodan Jet,45k,Petrol\n2,Brixa,1200,Diesel\n")
+    (tmp_path / "2026" / "01" / "claims_20260101_1.json").write_text(
+        '[{"ClaimID": "7", "PolicyID": 99999, "note": "x"}, {"ClaimID": "8"}]')
+    (tmp_path / "readme.txt").write_text("not a feed file")
+    cars = {r["car_id"]: r for r in L.ingest_folder(spark, str(tmp_path), "cars").collect()}
+    assert cars[2]["km_driven"] == 1200 and cars[1]["km_driven"] is None
+    assert json.loads(cars[1]["_rescued_data"])["km_driven"] == "45k"
+    claims = {r["ClaimID"]: r for r in L.ingest_folder(spark, str(tmp_path), "claims").collect()}
+    assert claims["7"]["PolicyID"] == "99999" and claims["8"]["PolicyID"] is None
+    assert json.loads(claims["7"]["_rescued_data"])["note"] == "x"
