@@ -16,7 +16,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborline.operators.quality import cap_rows, combine_issues, duplicate_key_rows, expectation_metrics
+from harborline.operators.quality import (
+    cap_rows, combine_issues, drop_and_count, duplicate_key_rows, metrics_from_observation,
+)
 from harborline.operators.generate import TemplateModel, extract_reply_text as reply_text_of
 from harborline.operators.retrieval import knn_search as exact_knn
 from harborline.operators.retrieval import chunk_words, most_common_length
@@ -45,16 +47,20 @@ def _bronze(spark, folder, entity) -> DataFrame:
 # ---------------------------------------------------------------- silver layer
 
 def _silver_entity(spark, folder, entity, wh: Warehouse | None = None) -> DataFrame:
+    """Store a feed's silver table; its expectation counts come from the same pass."""
     wh = wh or _start(spark, folder)
     mod = FEED_MODULES[entity]
     b = _bronze(spark, folder, entity)
     if entity == "claims":
-        joined = claims.joined(b, _bronze(spark, folder, "policy"))
-        stored = wh.save("silver", "claims_joined", joined)
-        wh.save("metrics", "claims", expectation_metrics(stored, claims.EXPECTATIONS))
-        return wh.save("silver", "claims", claims.silver_from_joined(stored))
-    wh.save("metrics", entity, mod.metrics(b))
-    return wh.save("silver", entity, mod.silver(b))
+        checked, columns = claims.joined(b, _bronze(spark, folder, "policy")), list(claims.SILVER_COLUMNS)
+    elif entity == "customers":
+        checked, columns = customers.project(b), list(customers.SILVER_COLUMNS)
+    else:
+        checked, columns = b, b.columns
+    kept, obs = drop_and_count(checked, mod.EXPECTATIONS, f"silver_{entity}")
+    stored = wh.save("silver", entity, kept.select(*columns))
+    wh.save("metrics", entity, metrics_from_observation(spark, obs.get, mod.EXPECTATIONS))
+    return stored
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,6 +128,23 @@ def observe_expectations(df: DataFrame, expectations: Sequence[Expectation], nam
     return df.observe(obs, *aggs), obs
 
 
+def metrics_from_observation(spark, observed: dict, expectations: Sequence[Expectation]) -> DataFrame:
+    """The expectation counts collected by ``observe_expectations`` as a metrics table."""
+    rows = [(e.name, e.action, int(observed.get("rows_checked", 0)), int(observed.get(e.name, 0)))
+            for e in expectations]
+    counts = spark.createDataFrame(rows, "rule_name string, action string, rows_checked bigint, failing_rows bigint")
+    return with_failing_pct(counts)
+
+
+def drop_and_count(df: DataFrame, expectations: Sequence[Expectation], name: str):
+    """Rows passing the drop rules, with every rule's violations counted in the same pass.
+
+    Returns ``(kept, observation)``; the counts are ready once ``kept`` has been written.
+    """
+    observed, obs = observe_expectations(df, expectations, name)
+    return expect_drop(observed, expectations), obs
+
+
 def quarantine(df: DataFrame, drop_when: Sequence[Callable[[], Column]],
                warn_when: Sequence[Callable[[], Column]], now: Column | None = None) -> DataFrame:
     """Rows matching any drop or warn condition, labelled ``DROP`` / ``WARN``.
