@@ -12,9 +12,9 @@ from tests.conftest import data_dir
 def test_counts_seen_while_writing_silver_equal_the_metrics_job(spark, entity):
     folder = data_dir("odd")
     getattr(jobs, f"silver_{entity}")(spark, folder)
-    stored = jobs._start(spark, folder).read("metrics", entity)
-    direct = getattr(jobs, f"expectation_metrics_{entity}")(spark, folder)
-    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
+    stored = sorted(map(tuple, jobs._start(spark, folder).read("metrics", entity).collect()))
+    direct = sorted(map(tuple, getattr(jobs, f"expectation_metrics_{entity}")(spark, folder).collect()))
+    assert stored == direct
 
 
 def test_landing_refresh_loads_each_file_once(spark):
