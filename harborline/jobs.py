@@ -602,3 +602,18 @@ def full_refresh_run(spark, folder, client=None):
     raw = _bronze_all(spark, folder)
     return refresh.full_refresh(wh, raw, _landing(spark, folder), client or TemplateModel(),
                                 work_path(spark, "replies"))
+
+
+
+# ------------------------------------------------------------ added reports
+
+def claim_channel_summary(spark, folder):
+    """Clean claims per intake channel: rows, claims, rejection rate, payout, processing days."""
+    _start(spark, folder)
+    return claims.channel_summary(claims.joined(_bronze(spark, folder, "claims"), _bronze(spark, folder, "policy")))
+
+
+def issue_trend_by_load_day(spark, folder):
+    """Logged issues per table, column and load day, to see whether feed quality improves."""
+    _start(spark, folder)
+    return monitoring.issue_trend(combine_issues(_all_issue_logs(spark, folder)))

@@ -87,6 +87,8 @@ def parse(bronze: DataFrame) -> DataFrame:
         report_raw.alias("__report_raw"),
         restrict_domain(report_raw, YES_NO).alias("police_report_available"),
         restrict_domain(F.col("property_damage"), YES_NO).alias("property_damage"),
+        _t("claim_channel").alias("claim_channel") if "claim_channel" in bronze.columns
+        else F.lit(None).cast("string").alias("claim_channel"),
         F.col("load_timestamp").alias("claim_loaded"),
         F.col("file_path").alias("claim_file_path"),
     )
@@ -250,3 +252,29 @@ def late_policy_rows(joined_rows: DataFrame) -> DataFrame:
     return (kept.where(F.col("policy_loaded") > F.col("claim_loaded"))
                 .select("claimid", "policyid", F.col("claim_loaded"), F.col("policy_loaded"),
                         F.floor(lag_seconds / 86_400_000_000).cast("int").alias("lag_days")))
+
+
+def channel_summary(joined_rows: DataFrame) -> DataFrame:
+    """Clean claim rows per intake channel: claims, rejection rate, payout and processing time.
+
+    The channel joined the feed later, so older rows have none; they are grouped as
+    ``unknown``.  One aggregate over the clean joined rows.
+    """
+    from harborline.operators.kpi import exact, kpi_rate, rounded_avg, rounded_sum
+
+    kept = expect_drop(joined_rows, EXPECTATIONS)
+    all_three = (F.col("injury_amount").isNotNull() & F.col("property_damage_amount").isNotNull()
+                 & F.col("vehicle_damage_amount").isNotNull())
+    payout = exact("injury_amount") + exact("property_damage_amount") + exact("vehicle_damage_amount")
+    days = exact(F.col("days_to_process_claim"))
+    agg = (kept.withColumn("channel", F.coalesce(F.col("claim_channel"), F.lit("unknown")))
+               .groupBy("channel")
+               .agg(F.count(F.lit(1)).alias("claim_rows"),
+                    F.count_distinct("claimid").alias("claims"),
+                    F.count_if(F.col("Claim_Rejected") == "Y").alias("rejected_rows"),
+                    F.sum(F.when(all_three, payout)).alias("payout"),
+                    F.sum(days).alias("days_sum"), F.count(days).alias("days_n")))
+    return agg.select("channel", F.col("claim_rows").cast("bigint"), F.col("claims").cast("bigint"),
+                      kpi_rate(F.col("rejected_rows"), F.col("claim_rows")).alias("rejection_rate_pct"),
+                      rounded_sum(F.col("payout")).alias("total_payout"),
+                      rounded_avg(F.col("days_sum"), F.col("days_n")).alias("avg_processing_days"))
