@@ -97,7 +97,9 @@ def _exact_quantile(values: DataFrame, k: int, lo: float, hi: float, below: int,
         else:
             max_candidates = inside_n
     m = current.where((F.col("v") >= lo) & (F.col("v") <= hi))
-    rows = m.groupBy("v").agg(F.count(F.lit(1)).alias("c")).collect()
+    rows = m.groupBy("v").agg(F.count(F.lit(1)).alias("c")).limit(max_candidates + 1).collect()
+    if len(rows) > max_candidates:
+        raise RuntimeError("quantile bracket did not narrow; raise max_rounds or accuracy")
     return _walk(sorted((float(r["v"]), int(r["c"])) for r in rows), k - below)
 
 
