@@ -375,14 +375,18 @@ def _silver_of(entity, b, spark, folder):
 
 
 def layer_reconciliation(spark, folder):
-    """Per feed: raw rows, clean rows, DROP and WARN quarantine rows and issues."""
+    """Per feed: raw rows, clean rows, DROP and WARN quarantine rows and issues (one pass per feed)."""
     _start(spark, folder)
     parts = []
     for e in feeds.ENTITIES:
         b = _bronze(spark, folder, e)
         mod = FEED_MODULES[e]
-        parts.append(monitoring.layer_counts(e, b, _silver_of(e, b, spark, folder), mod.quarantine_rows(b),
-                                             mod.issues(b)))
+        silver_rows = None
+        if e == "claims":
+            silver_rows = claims.silver(b, _bronze(spark, folder, "policy"))
+        elif e == "customers":
+            silver_rows = customers.silver(b)
+        parts.append(monitoring.reconcile_feed(e, mod, b, silver_rows))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -204,6 +204,32 @@ def issue_log(df: DataFrame, spec: IssueSpec, issue_id: Column | None = None) ->
     )
 
 
+def audit_counts(df: DataFrame, drop_when: Sequence[Callable[[], Column]], warn_when: Sequence[Callable[[], Column]],
+                 issue_rules: Sequence[IssueRule], keep: Sequence[Expectation] | None = None) -> DataFrame:
+    """Rows, DROP rows, WARN rows, issue rows and (optionally) kept rows, from one aggregate.
+
+    Equal to counting the quarantine and issue tables, without building them.
+    """
+    def any_of(conds):
+        out = F.lit(False)
+        for c in conds:
+            out = out | F.coalesce(c(), F.lit(False))
+        return out
+
+    hits = F.filter(F.array(*[F.coalesce(r.condition(), F.lit(False)) for r in issue_rules]), lambda x: x)
+    aggs = [F.count(F.lit(1)).alias("rows"),
+            F.count_if(any_of(drop_when)).alias("drop_rows"),
+            F.count_if(any_of(warn_when)).alias("warn_rows"),
+            F.coalesce(F.sum(F.size(hits)), F.lit(0)).cast("bigint").alias("issue_rows")]
+    if keep is not None:
+        passing = F.lit(True)
+        for e in keep:
+            if e.action == DROP:
+                passing = passing & F.coalesce(e.predicate(), F.lit(False))
+        aggs.append(F.count_if(passing).alias("kept_rows"))
+    return df.agg(*aggs)
+
+
 def record_label(parts: Sequence[tuple[str, Column]], file_path: Column | None = None) -> Column:
     """A readable record id such as ``CustomerID:17 | file:customers_0001.csv``.
 

@@ -55,8 +55,8 @@ def metrics(bronze: DataFrame) -> DataFrame:
     return expectation_metrics(bronze, EXPECTATIONS)
 
 
-def quarantine_rows(bronze: DataFrame, now=None) -> DataFrame:
-    """Raw car rows breaking a drop or warn condition, labelled DROP / WARN."""
+def quarantine_conditions(bronze: DataFrame):
+    """The DROP and WARN conditions of raw rows (WHERE-style: NULL does not match)."""
     drop = [
         lambda: _c("car_id").isNull(),
         lambda: ~_c("fuel").isin(*FUELS),
@@ -69,6 +69,12 @@ def quarantine_rows(bronze: DataFrame, now=None) -> DataFrame:
         lambda: _c("engine").isNotNull() & ~engine_has_unit(),
         lambda: _c("max_power").isNotNull() & ~power_has_unit(),
     ]
+    return drop, warn
+
+
+def quarantine_rows(bronze: DataFrame, now=None) -> DataFrame:
+    """Raw rows breaking a drop or warn condition, labelled DROP / WARN."""
+    drop, warn = quarantine_conditions(bronze)
     return quarantine(bronze, drop, warn, now)
 
 

@@ -172,8 +172,8 @@ def metrics(bronze_claims: DataFrame, bronze_policies: DataFrame, **join_opts) -
     return expectation_metrics(joined(bronze_claims, bronze_policies, **join_opts), EXPECTATIONS)
 
 
-def quarantine_rows(bronze: DataFrame, now=None) -> DataFrame:
-    """Raw claim rows breaking a drop or warn condition, labelled DROP / WARN."""
+def quarantine_conditions(bronze: DataFrame):
+    """The DROP and WARN conditions of raw rows (WHERE-style: NULL does not match)."""
     c = F.col
     drop = [
         lambda: is_missing("ClaimID"),
@@ -193,6 +193,12 @@ def quarantine_rows(bronze: DataFrame, now=None) -> DataFrame:
         lambda: is_missing("witnesses") | (read_long(c("witnesses")) < 0),
         lambda: is_missing("number_of_vehicles_involved") | (read_long(c("number_of_vehicles_involved")) <= 0),
     ]
+    return drop, warn
+
+
+def quarantine_rows(bronze: DataFrame, now=None) -> DataFrame:
+    """Raw rows breaking a drop or warn condition, labelled DROP / WARN."""
+    drop, warn = quarantine_conditions(bronze)
     return quarantine(bronze, drop, warn, now)
 
 

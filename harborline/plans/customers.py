@@ -97,8 +97,8 @@ def _ids_missing(df: DataFrame):
     return out
 
 
-def quarantine_rows(bronze: DataFrame, now=None) -> DataFrame:
-    """Raw customer rows breaking a drop or warn condition, labelled DROP / WARN."""
+def quarantine_conditions(bronze: DataFrame):
+    """The DROP and WARN conditions of raw rows (WHERE-style: NULL does not match)."""
     raw_region = first_present(bronze, REGION_ALIASES)
     city = first_present(bronze, CITY_ALIASES)
     edu = first_present(bronze, EDUCATION_ALIASES)
@@ -117,6 +117,12 @@ def quarantine_rows(bronze: DataFrame, now=None) -> DataFrame:
         lambda: ~F.col("HHInsurance").isin(*FLAG_VALUES),
         lambda: ~F.col("CarLoan").isin(*FLAG_VALUES),
     ]
+    return drop, warn
+
+
+def quarantine_rows(bronze: DataFrame, now=None) -> DataFrame:
+    """Raw rows breaking a drop or warn condition, labelled DROP / WARN."""
+    drop, warn = quarantine_conditions(bronze)
     return quarantine(bronze, drop, warn, now)
 
 

@@ -50,8 +50,8 @@ def metrics(bronze: DataFrame) -> DataFrame:
     return expectation_metrics(bronze, EXPECTATIONS)
 
 
-def quarantine_rows(bronze: DataFrame, now=None) -> DataFrame:
-    """Raw sale rows breaking a drop or warn condition, labelled DROP / WARN."""
+def quarantine_conditions(bronze: DataFrame):
+    """The DROP and WARN conditions of raw rows (WHERE-style: NULL does not match)."""
     drop = [
         lambda: _c("sales_id").isNull(),
         lambda: _c("original_selling_price").isNull() | (_c("original_selling_price") <= 0),
@@ -65,6 +65,12 @@ def quarantine_rows(bronze: DataFrame, now=None) -> DataFrame:
         lambda: ~_c("seller_type").isin(*SELLER_TYPES),
         lambda: ~_c("owner").isin(*OWNERS),
     ]
+    return drop, warn
+
+
+def quarantine_rows(bronze: DataFrame, now=None) -> DataFrame:
+    """Raw rows breaking a drop or warn condition, labelled DROP / WARN."""
+    drop, warn = quarantine_conditions(bronze)
     return quarantine(bronze, drop, warn, now)
 
 
