@@ -25,21 +25,28 @@ def find_hot_keys(df: DataFrame, on: Sequence[str], min_share: float = 0.01,
     """Keys holding at least ``min_share`` of the rows, most frequent first.
 
     Returns ``(hot, total)`` where ``hot`` is a list of ``(*key, count)`` and
-    ``total`` counts all rows.  The per-key counts use map-side partial
+    ``total`` counts the rows with a non-NULL key.  The per-key counts use map-side partial
     aggregation; at most ``max_hot_keys`` rows ever reach the driver (no more than
     ``1 / min_share`` keys can qualify anyway).
     """
-    total = df.count()
-    if total == 0:
-        return [], 0
+    from pyspark import StorageLevel
+
     keyed = df.select(*on)
     for k in on:
         keyed = keyed.where(F.col(k).isNotNull())
-    counts = keyed.groupBy(*on).agg(F.count(F.lit(1)).alias("__n"))
-    threshold = max(min_rows, int(math.ceil(min_share * total)))
-    limit = min(max_hot_keys, int(math.ceil(1 / min_share)) + 1)
-    top = (counts.filter(F.col("__n") >= threshold)
-                 .orderBy(F.col("__n").desc()).limit(limit).collect())
+    # One pass computes the per-key counts; the total and the top keys are read from
+    # that (much smaller) result, kept while both are taken.
+    counts = keyed.groupBy(*on).agg(F.count(F.lit(1)).alias("__n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = int(counts.agg(F.sum("__n").alias("t")).collect()[0]["t"] or 0)
+        if total == 0:
+            return [], 0
+        threshold = max(min_rows, int(math.ceil(min_share * total)))
+        limit = min(max_hot_keys, int(math.ceil(1 / min_share)) + 1)
+        top = (counts.filter(F.col("__n") >= threshold)
+                     .orderBy(F.col("__n").desc()).limit(limit).collect())
+    finally:
+        counts.unpersist()
     return [tuple(r[k] for k in on) + (int(r["__n"]),) for r in top], total
 
 
