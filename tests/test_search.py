@@ -73,3 +73,12 @@ def test_hashed_answers_match_brute_force(spark, folder_name):
         assert got["answer"] == expected
         assert got["source_policies"] == ",".join(map(str, ids))
         assert abs(got["confidence_score"] - 1 / (1 + np.mean([x for x, _ in best]))) < 1e-9
+
+
+def test_supplied_encoder_path_gives_the_same_answers(spark):
+    folder = data_dir("sf0.001")
+    native = {r["question_id"]: (r["answer"], r["source_policies"], r["confidence_score"])
+              for r in jobs.policy_question_answers_hashed(spark, folder).collect()}
+    supplied = {r["question_id"]: (r["answer"], r["source_policies"], r["confidence_score"])
+                for r in jobs.policy_question_answers(spark, folder).collect()}
+    assert native == supplied
