@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborline.plans.claims import RAW_TEXT_FIELDS
@@ -87,8 +87,12 @@ def file_name(path: Column) -> Column:
 def select_files(landing: DataFrame, pattern: str) -> DataFrame:
     """Files whose name matches ``pattern`` (case counting), each path once, from its first arrival."""
     matching = landing.where(file_name(F.col("file_path")).like(glob_to_like(pattern)))
-    first = Window.partitionBy("file_path").orderBy(F.col("arrived_at").asc(), F.col("file_id").asc())
-    return (matching.withColumn("__n", F.row_number().over(first)).where(F.col("__n") == 1).drop("__n"))
+    # Choose each path's first delivery from a small projection (path, time, id) and keep
+    # those ids with a semi-join, so file contents are not shuffled to pick them.
+    first = (matching.select("file_path", "arrived_at", "file_id")
+             .groupBy("file_path")
+             .agg(F.min_by("file_id", F.struct("arrived_at", "file_id")).alias("file_id")))
+    return matching.join(first.select("file_id"), "file_id", "left_semi")
 
 
 def read_landing_folder(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
