@@ -44,8 +44,11 @@ def unsold(sold_on: Column) -> Column:
     return sold_on.isNull() | (sold_on == "NULL")
 
 
-def sale_facts(silver_sales: DataFrame) -> DataFrame:
-    """Per-row fact columns of clean sales, before de-duplication and stamping."""
+def sale_facts(silver_sales: DataFrame, keep=()) -> DataFrame:
+    """Per-row fact columns of clean sales, before de-duplication and stamping.
+
+    ``keep`` names input columns carried along after the fact columns (e.g. a load time).
+    """
     ad_key = date_key(F.col("ad_placed_on"))
     sold_key = date_key(F.col("sold_on"))
     ad_day = F.to_date(ad_key.cast("string"), "yyyyMMdd")
@@ -63,6 +66,7 @@ def sale_facts(silver_sales: DataFrame) -> DataFrame:
         F.col("original_selling_price").cast("double").alias("net_selling_price"),
         (~unsold(F.col("sold_on"))).alias("is_sold"),
         F.datediff(sold_day, ad_day).alias("days_to_sell"),
+        *keep,
     )
 
 

@@ -102,10 +102,22 @@ def read_folded(spark: SparkSession, store: str) -> DataFrame | None:
     return read_latest(spark, store)
 
 
-def fact_sales(spark: SparkSession, sales_dir: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """The sales fact from a stream of raw sales; repeats across all waves removed (stateful)."""
-    facts = gold.sale_facts(sales.silver(file_stream(spark, sales_dir, files_per_batch=files_per_batch)))
-    unique = facts.dropDuplicates(list(gold.FACT_SALE_COLUMNS))
+def fact_sales(spark: SparkSession, sales_dir: str, sink: str, checkpoint: str, files_per_batch: int = 1,
+               repeat_window: str | None = None) -> None:
+    """The sales fact from a stream of raw sales; repeats across all waves removed (stateful).
+
+    By default every fact row ever written is remembered, so a repeat arriving at any
+    later time is dropped (state grows with the distinct facts).  ``repeat_window``
+    (e.g. ``"30 days"`` of load time) bounds that state: only repeats arriving within
+    the window of the first copy are dropped.
+    """
+    silver = sales.silver(file_stream(spark, sales_dir, files_per_batch=files_per_batch))
+    keys = list(gold.FACT_SALE_COLUMNS)
+    if repeat_window:
+        timed = gold.sale_facts(silver.withWatermark("load_timestamp", repeat_window), keep=("load_timestamp",))
+        unique = timed.dropDuplicatesWithinWatermark(keys).drop("load_timestamp")
+    else:
+        unique = gold.sale_facts(silver).dropDuplicates(keys)
     stamped = unique.withColumn("dw_insert_timestamp", F.current_timestamp())
     run_available(stamped.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint,
                   "fact_sales")
