@@ -36,7 +36,8 @@ FEED_MODULES = {"customers": customers, "policy": policy, "cars": cars, "sales":
 def _start(spark: SparkSession, folder: str | None = None) -> Warehouse:
     """UTC clock and the warehouse of this input folder (one warehouse per input)."""
     use_utc(spark)
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12] if folder else "shared"
+    where = folder if "://" in (folder or "") else os.path.abspath(folder or ".")
+    tag = hashlib.sha1(where.encode()).hexdigest()[:12] if folder else "shared"
     return Warehouse(spark, work_path(spark, "warehouse", tag))
 
 

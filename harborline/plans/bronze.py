@@ -29,8 +29,7 @@ def new_files(wh: Warehouse, landing: DataFrame, feed: str) -> DataFrame:
 def refresh_feed(wh: Warehouse, landing: DataFrame, feed: str, load_time: Column | None = None) -> DataFrame:
     """Append the rows of new files of one feed and return the whole stored bronze table."""
     rows = ingest_feed(new_files(wh, landing, feed), feed, load_time)
-    rows.write.mode("append").parquet(wh.path("bronze", feed))
-    return wh.read("bronze", feed)
+    return wh.save("bronze", feed, rows, mode="append")
 
 
 def refresh_all(wh: Warehouse, landing: DataFrame, load_time: Column | None = None) -> dict[str, DataFrame]:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from harborline import storage
+
 # Raw (bronze) table of each feed.
 BRONZE = {
     "customers": "bronze_customers",
@@ -34,9 +34,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored table ``<folder>/<name>.parquet`` (or ``<folder>/<name>`` when that exists)."""
-    path = os.path.join(folder, f"{name}.parquet")
-    if not os.path.exists(path) and os.path.exists(os.path.join(folder, name)):
-        path = os.path.join(folder, name)
+    path = storage.join(folder, f"{name}.parquet")
+    if not storage.exists(spark, path) and storage.exists(spark, storage.join(folder, name)):
+        path = storage.join(folder, name)
     return spread(spark.read.parquet(path))
 
 

@@ -94,22 +94,25 @@ def ship_package(spark: SparkSession) -> None:
     zipped into the work folder and added with ``addPyFile``, which distributes it
     to every executor.
     """
+    import io
     import zipfile
 
+    from harborline import storage
+
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg_dir)
-    target_dir = work_path(spark, f"pyfiles-{app}")
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "harborline.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, parent))
+    target = storage.join(work_path(spark, f"pyfiles-{app}"), "harborline.zip")
+    storage.write_bytes(spark, target, buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(app)

@@ -7,11 +7,10 @@ land resumes from the checkpoint.  ``read_*`` functions return the stored result
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harborline import storage
 from harborline.operators.aggregates import survivorship
 from harborline.operators.quality import expectation_counts, with_failing_pct
 from harborline.plans import cars, claims, customers, gold, policy, sales
@@ -135,9 +134,9 @@ def feed_audit(spark: SparkSession, entity: str, bronze_dir: str, out_root: str,
         batch.persist()
         try:
             if with_silver and entity != "claims":
-                write_batch(mod.silver(batch), os.path.join(out_root, "silver", entity), batch_id)
-            write_batch(mod.quarantine_rows(batch), os.path.join(out_root, "quarantine", entity), batch_id)
-            write_batch(mod.issues(batch), os.path.join(out_root, "issues", entity), batch_id)
+                write_batch(mod.silver(batch), storage.join(out_root, "silver", entity), batch_id)
+            write_batch(mod.quarantine_rows(batch), storage.join(out_root, "quarantine", entity), batch_id)
+            write_batch(mod.issues(batch), storage.join(out_root, "issues", entity), batch_id)
         finally:
             batch.unpersist()
 
@@ -145,7 +144,7 @@ def feed_audit(spark: SparkSession, entity: str, bronze_dir: str, out_root: str,
 
 
 def read_audit(spark: SparkSession, out_root: str, kind: str, entity: str) -> DataFrame | None:
-    return _drop_batch(read_batches(spark, os.path.join(out_root, kind, entity)))
+    return _drop_batch(read_batches(spark, storage.join(out_root, kind, entity)))
 
 
 def claim_metrics(spark: SparkSession, claims_dir: str, policies_dir: str, sink: str, checkpoint: str,

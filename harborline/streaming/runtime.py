@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from harborline import storage
+
 BATCH = "batch_id"
 
 
@@ -36,12 +37,12 @@ def run_available(query_builder, checkpoint: str, name: str | None = None) -> St
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch under its batch id; a replay overwrites the same folder."""
-    df.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH}={batch_id}"))
+    df.write.mode("overwrite").parquet(storage.join(path, f"{BATCH}={batch_id}"))
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All stored micro-batches of a sink (schemas merged; the batch id column kept)."""
-    if not os.path.isdir(path) or not any(n.startswith(f"{BATCH}=") for n in os.listdir(path)):
+    if not any(n.startswith(f"{BATCH}=") for n in storage.list_names(spark, path)):
         return None
     return spark.read.option("mergeSchema", "true").parquet(path)
 
@@ -58,26 +59,24 @@ def foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None]):
 
 
 def version_path(path: str, batch_id: int) -> str:
-    return os.path.join(path, "versions", f"{batch_id:012d}")
+    return storage.join(path, "versions", f"{batch_id:012d}")
+
+
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    root = storage.join(path, "versions")
+    return [v for v in storage.list_names(spark, root) if storage.exists(spark, storage.join(root, v, "_SUCCESS"))]
 
 
-def latest_version(path: str) -> str | None:
+def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest complete version folder of a folded table."""
-    root = os.path.join(path, "versions")
-    if not os.path.isdir(root):
-        return None
-    done = sorted(v for v in os.listdir(root) if os.path.exists(os.path.join(root, v, "_SUCCESS")))
-    return os.path.join(root, done[-1]) if done else None
+    done = _complete_versions(spark, path)
+    return storage.join(path, "versions", done[-1]) if done else None
 
 
-def previous_version(path: str, batch_id: int) -> str | None:
+def previous_version(spark: SparkSession, path: str, batch_id: int) -> str | None:
     """The newest complete version older than ``batch_id``."""
-    root = os.path.join(path, "versions")
-    if not os.path.isdir(root):
-        return None
-    done = sorted(v for v in os.listdir(root)
-                  if int(v) < batch_id and os.path.exists(os.path.join(root, v, "_SUCCESS")))
-    return os.path.join(root, done[-1]) if done else None
+    done = [v for v in _complete_versions(spark, path) if int(v) < batch_id]
+    return storage.join(path, "versions", done[-1]) if done else None
 
 
 def fold_into(spark: SparkSession, path: str, batch_id: int, batch_part: DataFrame,
@@ -87,11 +86,11 @@ def fold_into(spark: SparkSession, path: str, batch_id: int, batch_part: DataFra
     ``fold`` must be associative and idempotent (e.g. a per-key maximum), so folding
     a replayed batch again gives the same version.
     """
-    prev = previous_version(path, batch_id)
+    prev = previous_version(spark, path, batch_id)
     combined = batch_part if prev is None else spark.read.parquet(prev).unionByName(batch_part)
     fold(combined).write.mode("overwrite").parquet(version_path(path, batch_id))
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    v = latest_version(path)
+    v = latest_version(spark, path)
     return None if v is None else spark.read.parquet(v)
