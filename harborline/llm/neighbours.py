@@ -44,17 +44,19 @@ def build_index(vectors: DataFrame, pivots: int = PIVOTS, ordered: int = ORDERED
     At most ``pivots`` rows are sampled as pivots and reach the driver.  So that long
     vectors, which have large inner products with everything, are found too, entries and
     pivots get one more component that brings all of them to the length of the longest.
-    Vectors of another dimension than the first pivot take no part.
+    Vectors of another dimension than most of the sample take no part.
     """
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector")).where(
         F.col("vec_id").isNotNull() & usable(F.col("vector")))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
-    dimension = len(sample[0].vector) if sample else 0
+    dimensions = [len(r.vector) for r in sample] or [1]
+    dimension = max(set(dimensions), key=lambda d: (dimensions.count(d), d))
     rows = rows.where(F.size("vector") == dimension)
     longest = rows.agg(F.max(length)).first()[0] or 1.0
-    chosen = np.array([r.vector for r in sample if len(r.vector) == dimension]).reshape(-1, dimension) / longest
+    distinct = {tuple(r.vector) for r in sample if len(r.vector) == dimension}
+    chosen = np.array(sorted(distinct)).reshape(-1, dimension) / longest
 
     def lifted(matrix: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(0.0, 1.0 - (matrix * matrix).sum(axis=1)))
