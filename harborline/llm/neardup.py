@@ -130,8 +130,10 @@ def verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """The pairs whose texts align by at least ``least``."""
     spark = docs.sparkSession
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), spark, "candidate-texts")
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    # Merge joins at every size: the ids grow with the documents, so they are never broadcast.
+    texts = materialize(docs.select("doc_id", "text").join(needed.hint("merge"), "doc_id", "left_semi"), spark,
+                        "candidate-texts")
+    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}")).hint("merge")
     both = pairs.join(side("b"), "b").join(side("a"), "a")
     fields = StructType([StructField("near", BooleanType())])
 
@@ -170,4 +172,4 @@ def keep_one_of_each(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``docs`` without the documents that repeat one of a smaller doc_id; all columns stay."""
     classes = group_near_duplicates(docs, least)
     repeats = classes.where("doc_id > class_id").select(F.col("doc_id").alias("__repeat")).distinct()
-    return docs.join(repeats, F.col("doc_id") == F.col("__repeat"), "left_anti")
+    return docs.join(repeats.hint("merge"), F.col("doc_id") == F.col("__repeat"), "left_anti")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -130,6 +131,12 @@ class PieceCodec:
         return spelled[1:] if spelled.startswith(" ") else spelled
 
 
+@lru_cache(maxsize=1)
+def _codec(model: str) -> PieceCodec:
+    """The codec of this Python worker, with the words it has met in earlier tasks."""
+    return PieceCodec(model)
+
+
 def encode_texts(docs: DataFrame, text: str = "text", model: str | None = None, ids: str = "piece_ids") -> DataFrame:
     """``docs`` with the array ``ids`` of piece ids of each whole text.
 
@@ -139,7 +146,7 @@ def encode_texts(docs: DataFrame, text: str = "text", model: str | None = None,
     model = model or default_model()
 
     def make():
-        codec = PieceCodec(model)
+        codec = _codec(model)
         return lambda texts: [[None if t is None else codec.encode(t) for t in texts]]
 
     return add_columns(docs, [text], StructType([StructField(ids, ArrayType(IntegerType(), False))]), make)
@@ -154,7 +161,7 @@ def decode_ids(docs: DataFrame, ids: str = "piece_ids", model: str | None = None
     model = model or default_model()
 
     def make():
-        codec = PieceCodec(model)
+        codec = _codec(model)
         return lambda rows: [[None if r is None else codec.decode(r) for r in rows]]
 
     return add_columns(docs, [ids], StructType([StructField(text, StringType())]), make)
