@@ -78,11 +78,6 @@ def first_present(df: DataFrame, names: Iterable[str]) -> Column:
     return present[0] if len(present) == 1 else F.coalesce(*present)
 
 
-def coalesce_present(df: DataFrame, aliases: Mapping[str, Iterable[str]]) -> list[Column]:
-    """One output column per entry of ``aliases``: the first present alias, renamed."""
-    return [first_present(df, names).alias(out) for out, names in aliases.items()]
-
-
 def standardize_codes(c: Column | str, mapping: Mapping[str, str]) -> Column:
     """Map ``upper(trim(c))`` through ``mapping``; values not in it pass through untouched."""
     c = _col(c)
@@ -170,24 +165,6 @@ def repair_swapped(a: Column, b: Column, b_domain: Iterable[str]) -> tuple[Colum
     return F.when(swapped, b).otherwise(a), F.when(swapped, a).otherwise(b)
 
 
-def cast_column(c: Column | str, type_name: str, strict: bool = False) -> Column:
-    """Cast text to ``type_name``: strict raises on bad text (ANSI cast), lenient gives NULL.
-
-    Lenient integer reading accepts only signed-digit text and amounts only decimal
-    text, so ``1.5`` is not read as an integer and ``$1,200`` is not an amount.
-    """
-    c = _col(c)
-    if strict:
-        return c.cast(type_name)
-    if type_name in ("bigint", "long"):
-        return read_long(c)
-    if type_name in ("int", "integer"):
-        return read_int(c)
-    if type_name == "double":
-        return read_amount(c)
-    return c.try_cast(type_name)
-
-
 def chain_dates(anchor: Column, offsets: Iterable[Column]) -> list[Column]:
     """Dates reached by adding each offset to the previous date; a NULL carries forward."""
     out, current = [], anchor

@@ -369,12 +369,6 @@ def rescued_values(spark, folder):
     return monitoring.rescued_values(_bronze_all(spark, folder))
 
 
-def _silver_of(entity, b, spark, folder):
-    if entity == "claims":
-        return claims.silver(b, _bronze(spark, folder, "policy"))
-    return FEED_MODULES[entity].silver(b)
-
-
 def layer_reconciliation(spark, folder):
     """Per feed: raw rows, clean rows, DROP and WARN quarantine rows and issues (one pass per feed)."""
     _start(spark, folder)
@@ -405,7 +399,6 @@ def quarantine_summary(spark, folder):
     return reduce(DataFrame.unionByName, parts)
 
 
-
 # ------------------------------------------------------------ landing files
 
 def _landing(spark, folder) -> DataFrame:
@@ -609,7 +602,6 @@ def full_refresh_run(spark, folder, client=None):
                                 work_path(spark, "replies"))
 
 
-
 # ------------------------------------------------------------ added reports
 
 def claim_channel_summary(spark, folder):

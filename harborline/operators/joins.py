@@ -86,10 +86,3 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 def enrich_join(left: DataFrame, right: DataFrame, on: Sequence[str], **kwargs) -> DataFrame:
     """Inner equi-join that fetches columns of ``right`` for each matching left row."""
     return skew_safe_join(left, right, on, "inner", **kwargs)
-
-
-def find_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent key (an anti-join)."""
-    parents = parent.select(F.col(parent_key).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
-    return (child.where(F.col(child_key).isNotNull())
-                 .join(parents, F.col(child_key) == F.col("__ref"), "left_anti"))

@@ -74,10 +74,3 @@ def fact_sales(silver_sales: DataFrame, now: Column | None = None) -> DataFrame:
     """Sales fact: date keys, sold flag and days to sell; repeats removed before stamping."""
     facts = distinct_rows(sale_facts(silver_sales))
     return facts.withColumn("dw_insert_timestamp", now if now is not None else F.current_timestamp())
-
-
-def build_dims(bronze_customers: DataFrame, bronze_policies: DataFrame, bronze_cars: DataFrame):
-    """The three dimensions from the raw tables."""
-    return (dim_customers(customers.silver(bronze_customers)),
-            dim_policy(policy.silver(bronze_policies)),
-            dim_cars(cars.silver(bronze_cars)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harborline.functions.columns import plain_number_text
 from harborline.operators.retrieval import (
     HashedTermEncoder, assemble_answers, chunk_words, embed_text, knn_search, with_hashed_vector,
 )
@@ -28,7 +29,7 @@ def policy_documents(dim_policy: DataFrame) -> DataFrame:
     c = _shown(F.col("policy_csl"))
     d = _shown(F.col("policy_deductable"))
     u = _shown(F.col("umbrella_limit"))
-    p = _shown(F.col("policy_annual_premium"))
+    p = _shown(plain_number_text("policy_annual_premium"))
     r = _shown(F.col("car_id"))
     k = _shown(F.col("customer_id"))
     # The document lines, in order; the text starts and ends with a newline.

@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborline.plans.claims import RAW_TEXT_FIELDS
+from harborline.session import ship_package
 
 # Typed columns of each CSV feed, in table order.
 CSV_FEEDS = {
@@ -110,9 +112,13 @@ def clean_text(content: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(content, "^\ufeff", ""), "\r", "")
 
 
+#: One CSV record: quoted fields may hold line breaks.
+RECORD = r'(?:"(?:[^"]++|"")*+"|[^"\n]++)++'
+
+
 def _lines(content: Column) -> Column:
-    """Non-empty lines of a file, in order."""
-    return F.filter(F.split(clean_text(content), "\n"), lambda x: F.trim(x) != "")
+    """Non-empty CSV records of a file, in order."""
+    return F.filter(F.regexp_extract_all(clean_text(content), F.lit(RECORD), F.lit(0)), lambda x: F.trim(x) != "")
 
 
 def _split_fields(line: Column, width: int) -> Column:
@@ -213,14 +219,34 @@ def parse_csv_files(files: DataFrame, columns: Sequence[tuple[str, str]], late:
     return out
 
 
+def _text_members(contents: pd.Series) -> pd.Series:
+    """A JSON array of objects with every member as text, numbers as they are written; else None."""
+    import json
+
+    def as_text(value):
+        return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+
+    def read(content):
+        try:
+            rows = json.loads(content, parse_int=str, parse_float=str)
+        except (TypeError, ValueError):
+            return None
+        if not isinstance(rows, list):
+            return None
+        return json.dumps([{k: as_text(v) for k, v in row.items()} for row in rows if isinstance(row, dict)])
+
+    return contents.map(read)
+
+
 def parse_json_files(files: DataFrame, fields: Sequence[str], load_time: Column | None = None) -> DataFrame:
     """Raw rows of multi-line JSON files holding one array of objects; every field as text.
 
     Members not listed in ``fields`` go into ``_rescued_data`` with ``_file_path``.
     A file that is not a JSON array gives no rows.
     """
-    text = F.ltrim(clean_text(F.col("content")))
-    objects = F.from_json(F.when(text.startswith("["), text), "array<map<string,string>>")
+    ship_package(files.sparkSession)
+    members = F.pandas_udf(_text_members, "string")(clean_text(F.col("content")))
+    objects = F.from_json(members, "array<map<string,string>>")
     rows = files.select("file_path", F.explode(objects).alias("__obj"))
     listed = F.array(*[F.lit(f) for f in fields])
     others = F.map_filter(F.col("__obj"), lambda k, v: ~F.array_contains(listed, k))
@@ -293,7 +319,10 @@ def infer_column_types(landing: DataFrame) -> DataFrame:
     lines = per_file.select("feed", "names", F.explode(
         F.transform("data_lines", lambda line: _split_fields(line, width))).alias("vals"))
     cells = lines.select("feed", F.explode(F.arrays_zip("names", "vals")).alias("cell"))
-    cells = cells.select("feed", F.col("cell")["names"].alias("column_name"),
+    # Names count even where no file with them holds a data line.
+    unseen = per_file.select("feed", F.explode("names").alias("names")).select(
+        "feed", F.struct("names", F.lit(None).cast("string").alias("vals")).alias("cell"))
+    cells = cells.unionByName(unseen).select("feed", F.col("cell")["names"].alias("column_name"),
                          F.trim(F.col("cell")["vals"]).alias("v")).where(F.col("column_name").isNotNull()
                                                                         & (F.col("column_name") != ""))
     non_empty = F.col("v").isNotNull() & (F.col("v") != "")

@@ -36,11 +36,14 @@ def ingest_landing(spark: SparkSession, landing_dir: str, feed: str, sink: str,
     A path already loaded by an earlier batch is skipped, so a file delivered again
     adds nothing; new header names add columns to later batches only.
     """
+    seen = f"{sink.rstrip('/')}-paths"  # every path delivered, also of files that gave no rows
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = other_batches(spark, sink, batch_id)
+        earlier = other_batches(spark, seen, batch_id)
         files = batch if earlier is None else batch.join(earlier.select("file_path").distinct(), "file_path",
                                                          "left_anti")
         write_batch(ingest_feed(files, feed), sink, batch_id)
+        write_batch(batch.select("file_path").distinct(), seen, batch_id)
 
     stream = file_stream(spark, landing_dir, files_per_batch=files_per_batch)
     run_available(foreach_batch(stream, handle), checkpoint, f"ingest_{feed}")
@@ -101,22 +104,15 @@ def read_folded(spark: SparkSession, store: str) -> DataFrame | None:
     return read_latest(spark, store)
 
 
-def fact_sales(spark: SparkSession, sales_dir: str, sink: str, checkpoint: str, files_per_batch: int = 1,
-               repeat_window: str | None = None) -> None:
+def fact_sales(spark: SparkSession, sales_dir: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """The sales fact from a stream of raw sales; repeats across all waves removed (stateful).
 
-    By default every fact row ever written is remembered, so a repeat arriving at any
-    later time is dropped (state grows with the distinct facts).  ``repeat_window``
-    (e.g. ``"30 days"`` of load time) bounds that state: only repeats arriving within
-    the window of the first copy are dropped.
+    Every fact row ever written is remembered, so a repeat arriving at any later time is
+    dropped; the state grows with the distinct facts.
     """
     silver = sales.silver(file_stream(spark, sales_dir, files_per_batch=files_per_batch))
     keys = list(gold.FACT_SALE_COLUMNS)
-    if repeat_window:
-        timed = gold.sale_facts(silver.withWatermark("load_timestamp", repeat_window), keep=("load_timestamp",))
-        unique = timed.dropDuplicatesWithinWatermark(keys).drop("load_timestamp")
-    else:
-        unique = gold.sale_facts(silver).dropDuplicates(keys)
+    unique = gold.sale_facts(silver).dropDuplicates(keys)
     stamped = unique.withColumn("dw_insert_timestamp", F.current_timestamp())
     run_available(stamped.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint,
                   "fact_sales")

@@ -36,7 +36,12 @@ def run_available(query_builder, checkpoint: str, name: str | None = None) -> St
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch under its batch id; a replay overwrites the same folder."""
+    """Store one micro-batch under its batch id; a replay leaves a complete batch as it is.
+
+    So values made while writing, such as ids and load times, are never issued again.
+    """
+    if storage.exists(df.sparkSession, storage.join(path, f"{BATCH}={batch_id}", "_SUCCESS")):
+        return
     df.write.mode("overwrite").parquet(storage.join(path, f"{BATCH}={batch_id}"))
 
 
