@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -20,11 +21,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from harborline.llm.arrow import add_columns
 
 SPACE = "▁"
-#: Words remembered by one task before it starts afresh (about 100 MB).
-REMEMBERED_WORDS = 400_000
+#: Words remembered by one task before it starts afresh (about 200 MB).
+REMEMBERED_WORDS = 1_000_000
 
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
+_MARKS = "\n" + re.escape(string.punctuation)
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
+#: Words, with runs of punctuation on their own.
+_PARTS = re.compile(f"{SPACE}*[{_MARKS}]+|{SPACE}*[^{SPACE}{_MARKS}]+|{SPACE}+")
+_MIXED = re.compile(f"(?=([{_MARKS}][^{SPACE}{_MARKS}]|[^{SPACE}{_MARKS}][{_MARKS}]))")
 
 
 def default_model() -> str:
@@ -59,6 +64,8 @@ class PieceCodec:
                 self._scores[piece] = vocabulary.get_score(i)
                 self._automaton.add_word(piece, (i, len(piece), self._scores[piece]))
         self._automaton.make_automaton()
+        #: Where a piece joins punctuation to other characters, texts with that pair are cut at spaces only.
+        self._mixed = sorted({pair for piece in self._scores for pair in _MIXED.findall(piece)})
         self._joints: dict[tuple[int, int], bool] = {}
         self._remembered = remembered
         self._known: dict[str, bytes] = {}
@@ -74,28 +81,28 @@ class PieceCodec:
             parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
         return parts
 
-    def _stays(self, left: int, right: int) -> bool:
-        """Whether merging leaves the joint between two pieces; ``left`` is -1 at a word's start."""
-        pair = (left, right)
-        known = self._joints.get(pair)
-        if known is None:
-            if len(self._joints) > 2_000_000:
-                self._joints.clear()
-            pieces = [self._pieces[i] for i in pair if i >= 0]
-            known = self._joints[pair] = self._merged("".join(pieces)) == pieces
-        return known
+    def _stays(self, pair: tuple[int, int]) -> bool:
+        """Whether merging leaves the joint between two pieces; the left one is -1 at a word's start."""
+        if len(self._joints) > 2_000_000:
+            self._joints.clear()
+        pieces = [self._pieces[i] for i in pair if i >= 0]
+        stays = self._joints[pair] = self._merged("".join(pieces)) == pieces
+        return stays
 
     def _segment(self, run: str) -> list[int]:
         """Piece ids of a run whose characters are all pieces."""
         length = len(run)
-        best: list[float] = [0.0] + [-np.inf] * length
+        best: list[float | None] = [0.0] + [None] * length
         last = [-1] * (length + 1)
         start_of = [0] * (length + 1)
-        stays = self._stays
+        joints = self._joints
         for end, (piece, size, score) in self._automaton.iter(run):
-            start = end + 1 - size
-            if best[start] > -np.inf and best[start] + score > best[end + 1] and stays(last[start], piece):
-                best[end + 1], last[end + 1], start_of[end + 1] = best[start] + score, piece, start
+            end += 1
+            # Merging leaves one way to reach a position, so its first score is its best.
+            if best[end] is None and (before := best[end - size]) is not None:
+                pair = (last[end - size], piece)
+                if joints[pair] if pair in joints else self._stays(pair):
+                    best[end], last[end], start_of[end] = before + score, piece, end - size
         ids = []
         while length:
             ids.append(last[length])
@@ -104,6 +111,8 @@ class PieceCodec:
 
     def word(self, word: str) -> bytes:
         """Little-endian ids of one word; characters without a piece are spelled in bytes."""
+        if self._scores.keys() >= set(word):
+            return np.array(self._segment(word), dtype="<i4").tobytes()
         ids: list[int] = []
         run = 0
         for i, char in enumerate(word):
@@ -116,9 +125,9 @@ class PieceCodec:
         if not text:
             return np.empty(0, dtype="<i4")
         marked = SPACE + text.replace(" ", SPACE)
-        words = _WORDS.findall(marked)
+        words = (_WORDS if any(pair in marked for pair in self._mixed) else _PARTS).findall(marked)
         known = self._known
-        new = {w for w in words if w not in known}
+        new = set(words).difference(known)
         if len(known) + len(new) > self._remembered:
             known.clear()
             new = set(words)
