@@ -28,11 +28,12 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def add_columns(df: DataFrame, inputs: list[str], added: StructType,
-                make: Callable[[], Callable[..., list]], drop: list[str] | None = None) -> DataFrame:
+                make: Callable[[], Callable[..., list]], drop: list[str] | None = None,
+                as_arrow: bool = False) -> DataFrame:
     """Columns ``added``, computed from the columns ``inputs`` one Arrow batch at a time.
 
     ``make`` runs once per task and returns the function that takes the input columns
-    as Python lists and returns one list of values for each added column.  An added
+    as Python lists, or ``as_arrow``, and returns the values of each added column.  An added
     column replaces an existing one of its name; columns in ``drop`` are not returned.
     """
     prepare(df)
@@ -50,8 +51,8 @@ def add_columns(df: DataFrame, inputs: list[str], added: StructType,
         compute = make()
         for batch in batches:
             columns = dict(zip(batch.schema.names, batch.columns))
-            values = compute(*[columns[s].to_pylist() for s in sources])
-            made = [pa.array(v, type=t) for v, t in zip(values, types)]
+            values = compute(*[columns[s] if as_arrow else columns[s].to_pylist() for s in sources])
+            made = [v if as_arrow else pa.array(v, type=t) for v, t in zip(values, types)]
             yield pa.RecordBatch.from_arrays([columns[n] for n in names] + made, names=names + added_names)
 
     picked = df.select(*[df[f"`{n}`"] for n in names], *[df[f"`{c}`"].alias(s) for c, s in zip(inputs, sources)])

@@ -12,22 +12,25 @@ from __future__ import annotations
 import os
 import re
 import string
+from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from harborline.llm.arrow import add_columns
 
 SPACE = "▁"
-#: Words remembered by one task before it starts afresh (about 200 MB).
-REMEMBERED_WORDS = 1_000_000
+#: Words and parts of words remembered by one worker before it starts afresh (about 400 MB).
+REMEMBERED_WORDS = 2_000_000
 
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _MARKS = "\n" + re.escape(string.punctuation)
-_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
-#: Words, with runs of punctuation on their own.
+_WORDS = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]*)")
+#: A word's runs of punctuation and of other characters.
 _PARTS = re.compile(f"{SPACE}*[{_MARKS}]+|{SPACE}*[^{SPACE}{_MARKS}]+|{SPACE}+")
 _MIXED = re.compile(f"(?=([{_MARKS}][^{SPACE}{_MARKS}]|[^{SPACE}{_MARKS}][{_MARKS}]))")
 
@@ -64,11 +67,16 @@ class PieceCodec:
                 self._scores[piece] = vocabulary.get_score(i)
                 self._automaton.add_word(piece, (i, len(piece), self._scores[piece]))
         self._automaton.make_automaton()
-        #: Where a piece joins punctuation to other characters, texts with that pair are cut at spaces only.
-        self._mixed = sorted({pair for piece in self._scores for pair in _MIXED.findall(piece)})
+        #: Pairs of punctuation and another character that some piece holds; words with one are not cut.
+        self._mixed = re.compile("|".join(sorted({re.escape(pair) for piece in self._scores
+                                                  for pair in _MIXED.findall(piece)})) or r"(?!)")
         self._joints: dict[tuple[int, int], bool] = {}
         self._remembered = remembered
         self._known: dict[str, bytes] = {}
+        self._known_parts: dict[str, bytes] = {}
+        first = [spelled[1:] if spelled.startswith(b" ") else spelled for spelled in self._spelled]
+        #: What each piece spells, then what each spells as the first of a text.
+        self._spellings = pa.array(self._spelled + first, pa.large_binary())
 
     def _merged(self, text: str) -> list[str]:
         """``text`` after merging, again and again, the leftmost pair that forms the best piece."""
@@ -89,8 +97,8 @@ class PieceCodec:
         stays = self._joints[pair] = self._merged("".join(pieces)) == pieces
         return stays
 
-    def _segment(self, run: str) -> list[int]:
-        """Piece ids of a run whose characters are all pieces."""
+    def _segment(self, run: str) -> list[int] | None:
+        """Piece ids of a run, or None if a character of it is no piece."""
         length = len(run)
         best: list[float | None] = [0.0] + [None] * length
         last = [-1] * (length + 1)
@@ -103,41 +111,64 @@ class PieceCodec:
                 pair = (last[end - size], piece)
                 if joints[pair] if pair in joints else self._stays(pair):
                     best[end], last[end], start_of[end] = before + score, piece, end - size
+        if best[length] is None:
+            return None
         ids = []
         while length:
             ids.append(last[length])
             length = start_of[length]
         return ids[::-1]
 
+    def _part(self, part: str) -> bytes:
+        """Ids of a part of a word; characters without a piece are spelled in bytes."""
+        ids = self._segment(part)
+        if ids is None:
+            ids, run = [], 0
+            for i, char in enumerate(part):
+                if char not in self._scores:
+                    ids += self._segment(part[run:i]) + [self._bytes[b] for b in char.encode(errors="replace")]
+                    run = i + 1
+            ids += self._segment(part[run:])
+        return array("i", ids).tobytes()
+
     def word(self, word: str) -> bytes:
-        """Little-endian ids of one word; characters without a piece are spelled in bytes."""
-        if self._scores.keys() >= set(word):
-            return np.array(self._segment(word), dtype="<i4").tobytes()
-        ids: list[int] = []
-        run = 0
-        for i, char in enumerate(word):
-            if char not in self._scores:
-                ids += self._segment(word[run:i]) + [self._bytes[b] for b in char.encode(errors="replace")]
-                run = i + 1
-        return np.array(ids + self._segment(word[run:]), dtype="<i4").tobytes()
+        """Ids (32-bit) of one word with its leading space, which is cut at punctuation where no piece crosses."""
+        parts = [word] if self._mixed.search(word) else _PARTS.findall(word)
+        known = self._known_parts
+        for part in parts:
+            if part not in known:
+                known[part] = self._part(part)
+        return b"".join(map(known.__getitem__, parts))
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
-            return np.empty(0, dtype="<i4")
-        marked = SPACE + text.replace(" ", SPACE)
-        words = (_WORDS if any(pair in marked for pair in self._mixed) else _PARTS).findall(marked)
+            return np.empty(0, dtype=np.int32)
+        words = text.split(" ")
+        if "" in words or SPACE in text:  # a run of spaces belongs to the word after it
+            words = _WORDS.findall(SPACE + text.replace(" ", SPACE))
         known = self._known
         new = set(words).difference(known)
-        if len(known) + len(new) > self._remembered:
+        if len(known) + len(self._known_parts) + len(new) > self._remembered:
             known.clear()
+            self._known_parts.clear()
             new = set(words)
         for word in new:
-            known[word] = self.word(word)
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i4")
-
-    def decode(self, ids: list[int]) -> str:
-        spelled = b"".join(map(self._spelled.__getitem__, ids)).decode(errors="replace")
-        return spelled[1:] if spelled.startswith(" ") else spelled
+            known[word] = self.word(SPACE + word)
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.int32)
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The text that each list of ids spells; invalid bytes are replaced, null stays null."""
+        sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
+        ends = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+        ids = rows.flatten().to_numpy().astype(np.int64)
+        ids[ends[:-1][sizes > 0]] += len(self._spelled)
+        spelled = self._spellings.take(pa.array(ids))
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), spelled), pa.scalar(b"", pa.large_binary()))
+        joined = pc.if_else(rows.is_valid(), joined, None)
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([None if t is None else t.decode(errors="replace") for t in joined.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=1)
@@ -171,6 +202,6 @@ def decode_ids(docs: DataFrame, ids: str = "piece_ids", model: str | None = None
 
     def make():
         codec = _codec(model)
-        return lambda rows: [[None if r is None else codec.decode(r) for r in rows]]
+        return lambda rows: [codec.decode(rows)]
 
-    return add_columns(docs, [ids], StructType([StructField(text, StringType())]), make)
+    return add_columns(docs, [ids], StructType([StructField(text, StringType())]), make, as_arrow=True)
