@@ -24,8 +24,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from harborline.llm.arrow import add_columns
 
 SPACE = "▁"
-#: Words and parts of words remembered by one worker before it starts afresh (about 400 MB).
-REMEMBERED_WORDS = 2_000_000
+#: Words and parts of words remembered by one worker before it starts afresh (about 200 MB).
+REMEMBERED_WORDS = 800_000
 
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _MARKS = "\n" + re.escape(string.punctuation)
@@ -133,12 +133,15 @@ class PieceCodec:
 
     def word(self, word: str) -> bytes:
         """Ids (32-bit) of one word with its leading space, which is cut at punctuation where no piece crosses."""
-        parts = [word] if self._mixed.search(word) else _PARTS.findall(word)
-        known = self._known_parts
-        for part in parts:
-            if part not in known:
-                known[part] = self._part(part)
-        return b"".join(map(known.__getitem__, parts))
+        first, *others = [word] if self._mixed.search(word) else _PARTS.findall(word)
+        if not others:
+            return self._part(first)
+        ids = []
+        for part, key, known in [(first, first[1:], self._known)] + [(o, o, self._known_parts) for o in others]:
+            if key not in known:
+                known[key] = self._part(part)
+            ids.append(known[key])
+        return b"".join(ids)
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
