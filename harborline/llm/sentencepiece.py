@@ -24,8 +24,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from harborline.llm.arrow import add_columns
 
 SPACE = "▁"
-#: Words and parts of words remembered by one worker before it starts afresh (about 200 MB).
-REMEMBERED_WORDS = 800_000
+#: Words remembered by one worker; the older half goes when they are more (about 200 MB).
+REMEMBERED_WORDS = 1_000_000
 
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _MARKS = "\n" + re.escape(string.punctuation)
@@ -73,7 +73,7 @@ class PieceCodec:
         self._joints: dict[tuple[int, int], bool] = {}
         self._remembered = remembered
         self._known: dict[str, bytes] = {}
-        self._known_parts: dict[str, bytes] = {}
+        self._known_before: dict[str, bytes] = {}
         first = [spelled[1:] if spelled.startswith(b" ") else spelled for spelled in self._spelled]
         #: What each piece spells, then what each spells as the first of a text.
         self._spellings = pa.array(self._spelled + first, pa.large_binary())
@@ -133,15 +133,17 @@ class PieceCodec:
 
     def word(self, word: str) -> bytes:
         """Ids (32-bit) of one word with its leading space, which is cut at punctuation where no piece crosses."""
-        first, *others = [word] if self._mixed.search(word) else _PARTS.findall(word)
-        if not others:
-            return self._part(first)
-        ids = []
-        for part, key, known in [(first, first[1:], self._known)] + [(o, o, self._known_parts) for o in others]:
-            if key not in known:
-                known[key] = self._part(part)
-            ids.append(known[key])
-        return b"".join(ids)
+        parts = [word] if self._mixed.search(word) else _PARTS.findall(word)
+        if len(parts) == 1:
+            return self._part(word)
+        # A part with the leading space is a word itself; no word holds a space, so " " marks the other parts.
+        return b"".join(self._recalled(part[1:] if part[0] == SPACE else " " + part, part) for part in parts)
+
+    def _recalled(self, key: str, part: str) -> bytes:
+        """Ids of a part of a word, remembered under ``key``."""
+        ids = self._known.get(key) or self._known_before.get(key) or self._part(part)
+        self._known[key] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
@@ -149,14 +151,14 @@ class PieceCodec:
         words = text.split(" ")
         if "" in words or SPACE in text:  # a run of spaces belongs to the word after it
             words = _WORDS.findall(SPACE + text.replace(" ", SPACE))
-        known = self._known
-        new = set(words).difference(known)
-        if len(known) + len(self._known_parts) + len(new) > self._remembered:
-            known.clear()
-            self._known_parts.clear()
+        new = set(words).difference(self._known)
+        if 2 * (len(self._known) + len(new)) > self._remembered:  # words still in use are taken over one by one
+            self._known, self._known_before = {}, self._known
             new = set(words)
+        known, before = self._known, self._known_before
         for word in new:
-            known[word] = self.word(SPACE + word)
+            if word not in known:  # it may have come up as a part of another
+                known[word] = before.get(word) or self.word(SPACE + word)
         return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.int32)
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
