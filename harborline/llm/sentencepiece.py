@@ -24,8 +24,10 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from harborline.llm.arrow import add_columns
 
 SPACE = "▁"
-#: Words remembered by one worker; the older half goes when they are more (about 200 MB).
-REMEMBERED_WORDS = 1_000_000
+#: Words remembered by one worker; the older half goes when they are more (about 80 MB).
+REMEMBERED_WORDS = 400_000
+#: Joints between pieces remembered by one worker.
+REMEMBERED_JOINTS = 1_000_000
 
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _MARKS = "\n" + re.escape(string.punctuation)
@@ -70,7 +72,8 @@ class PieceCodec:
         #: Pairs of punctuation and another character that some piece holds; words with one are not cut.
         self._mixed = re.compile("|".join(sorted({re.escape(pair) for piece in self._scores
                                                   for pair in _MIXED.findall(piece)})) or r"(?!)")
-        self._joints: dict[tuple[int, int], bool] = {}
+        #: Whether a joint stays, by the left piece times the number of pieces plus the right one.
+        self._joints: dict[int, bool] = {}
         self._remembered = remembered
         self._known: dict[str, bytes] = {}
         self._known_before: dict[str, bytes] = {}
@@ -89,12 +92,12 @@ class PieceCodec:
             parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
         return parts
 
-    def _stays(self, pair: tuple[int, int]) -> bool:
+    def _stays(self, joint: int) -> bool:
         """Whether merging leaves the joint between two pieces; the left one is -1 at a word's start."""
-        if len(self._joints) > 2_000_000:
+        if len(self._joints) > REMEMBERED_JOINTS:
             self._joints.clear()
-        pieces = [self._pieces[i] for i in pair if i >= 0]
-        stays = self._joints[pair] = self._merged("".join(pieces)) == pieces
+        pieces = [self._pieces[i] for i in divmod(joint, len(self._pieces)) if i >= 0]
+        stays = self._joints[joint] = self._merged("".join(pieces)) == pieces
         return stays
 
     def _segment(self, run: str) -> list[int] | None:
@@ -103,13 +106,13 @@ class PieceCodec:
         best: list[float | None] = [0.0] + [None] * length
         last = [-1] * (length + 1)
         start_of = [0] * (length + 1)
-        joints = self._joints
+        joints, pieces = self._joints, len(self._pieces)
         for end, (piece, size, score) in self._automaton.iter(run):
             end += 1
             # Merging leaves one way to reach a position, so its first score is its best.
             if best[end] is None and (before := best[end - size]) is not None:
-                pair = (last[end - size], piece)
-                if joints[pair] if pair in joints else self._stays(pair):
+                joint = last[end - size] * pieces + piece
+                if joints[joint] if joint in joints else self._stays(joint):
                     best[end], last[end], start_of[end] = before + score, piece, end - size
         if best[length] is None:
             return None
