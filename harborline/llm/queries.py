@@ -29,9 +29,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of each document, and whether they decode to its text again."""
-    encoded = sentencepiece.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"))
-    decoded = sentencepiece.decode_ids(encoded)
-    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
+    encoded = sentencepiece.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), decoded="decoded")
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
                           (F.col("decoded") == F.col("text")).alias("round_trip"))
 
 

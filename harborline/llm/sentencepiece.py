@@ -185,19 +185,29 @@ def _codec(model: str) -> PieceCodec:
     return PieceCodec(model)
 
 
-def encode_texts(docs: DataFrame, text: str = "text", model: str | None = None, ids: str = "piece_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, text: str = "text", model: str | None = None, ids: str = "piece_ids",
+                 decoded: str | None = None) -> DataFrame:
     """``docs`` with the array ``ids`` of piece ids of each whole text.
 
-    A null text gives null, an empty one an empty array.  Other columns stay, except one
-    named like ``ids``, which is replaced.
+    With ``decoded``, a string column of that name holds what the ids spell, as
+    ``decode_ids`` gives it, without a second pass through Python.  A null text gives null,
+    an empty one an empty array.  Other columns stay, except those named like an added
+    one, which are replaced.
     """
     model = model or default_model()
+    numbers = pa.list_(pa.field("element", pa.int32(), nullable=False))
 
     def make():
         codec = _codec(model)
-        return lambda texts: [[None if t is None else codec.encode(t) for t in texts]]
 
-    return add_columns(docs, [text], StructType([StructField(ids, ArrayType(IntegerType(), False))]), make)
+        def encode(texts: pa.Array) -> list[pa.Array]:
+            rows = pa.array([None if t is None else codec.encode(t) for t in texts.to_pylist()], numbers)
+            return [rows, codec.decode(rows)] if decoded else [rows]
+
+        return encode
+
+    added = [StructField(ids, ArrayType(IntegerType(), False))] + [StructField(decoded, StringType())] * bool(decoded)
+    return add_columns(docs, [text], StructType(added), make, as_arrow=True)
 
 
 def decode_ids(docs: DataFrame, ids: str = "piece_ids", model: str | None = None, text: str = "decoded") -> DataFrame:
