@@ -548,7 +548,10 @@ def extract_reply_text(spark, folder):
 
 
 def _stored_issues(spark, folder):
+    """The combined issue log as last stored, so that reports share its ids; built if there is none."""
     wh = _start(spark, folder)
+    if wh.exists("issues", "combined"):
+        return wh.read("issues", "combined")
     return wh.save("issues", "combined", combine_issues(_all_issue_logs(spark, folder)))
 
 

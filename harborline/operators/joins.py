@@ -5,13 +5,15 @@ shuffle join sends every row of that key to one task.  ``skew_safe_join`` finds
 such hot keys from a partially aggregated key count, spreads each hot key's left
 rows over several salt buckets, and copies the (few) matching right rows into
 every bucket.  The result is exactly the plain join's; only the work is spread.
-The hot-key list is bounded (``max_hot_keys``) before it is broadcast.
+A key is hot if it fills a partition of its own, so there are never more hot keys than
+shuffle partitions, and only that list is broadcast.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,62 +22,53 @@ SALT = "__salt"
 N_SALT = "__n_salt"
 
 
-def find_hot_keys(df: DataFrame, on: Sequence[str], min_share: float = 0.01,
-                  max_hot_keys: int = 256, min_rows: int = 2) -> tuple[list[tuple], int]:
-    """Keys holding at least ``min_share`` of the rows, most frequent first.
+def find_hot_keys(df: DataFrame, on: Sequence[str], min_share: float, min_rows: int = 2) -> tuple[list[tuple], int]:
+    """Keys holding at least ``min_share`` of the rows, NULL keys included.
 
-    Returns ``(hot, total)`` where ``hot`` is a list of ``(*key, count)`` and
-    ``total`` counts the rows with a non-NULL key.  The per-key counts use map-side partial
-    aggregation; at most ``max_hot_keys`` rows ever reach the driver (no more than
-    ``1 / min_share`` keys can qualify anyway).
+    Returns ``(hot, total)`` where ``hot`` is a list of ``(*key, count)`` and ``total``
+    counts the rows.  The per-key counts use map-side partial aggregation; at most
+    ``1 / min_share`` keys can qualify and reach the driver.
     """
     from pyspark import StorageLevel
 
-    keyed = df.select(*on)
-    for k in on:
-        keyed = keyed.where(F.col(k).isNotNull())
     # One pass computes the per-key counts; the total and the top keys are read from
     # that (much smaller) result, kept while both are taken.
-    counts = keyed.groupBy(*on).agg(F.count(F.lit(1)).alias("__n")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("__n")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         total = int(counts.agg(F.sum("__n").alias("t")).collect()[0]["t"] or 0)
-        if total == 0:
-            return [], 0
-        threshold = max(min_rows, int(math.ceil(min_share * total)))
-        limit = min(max_hot_keys, int(math.ceil(1 / min_share)) + 1)
-        top = (counts.filter(F.col("__n") >= threshold)
-                     .orderBy(F.col("__n").desc()).limit(limit).collect())
+        top = counts.where(F.col("__n") >= max(min_rows, math.ceil(min_share * total))).collect()
     finally:
         counts.unpersist()
     return [tuple(r[k] for k in on) + (int(r["__n"]),) for r in top], total
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
-                   min_share: float = 0.01, max_hot_keys: int = 256, max_salt: int = 512,
-                   target_partitions: int | None = None) -> DataFrame:
+                   min_share: float | None = None) -> DataFrame:
     """Equi-join on the same-named columns ``on``, splitting hot left keys over salt buckets.
 
-    ``how`` is ``inner`` or ``left``.  Each hot key gets about as many buckets as
-    it has shares of a target partition, capped by ``max_salt``; a left row's bucket
-    comes from a hash of the whole row, so a retried task puts it in the same place.
+    ``how`` is ``inner``, ``left`` or ``left_anti``.  A key is hot from ``min_share`` of the
+    left rows, by default one shuffle partition's even share, and gets a bucket for each
+    such share.  Rows with a NULL key match nothing and are spread over all partitions.  A
+    left row's bucket comes from a hash of the whole row, so a retried task puts it in the
+    same place.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("skew_safe_join supports inner and left joins")
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError("skew_safe_join supports inner, left and left_anti joins")
     spark = left.sparkSession
-    hot, total = find_hot_keys(left, on, min_share=min_share, max_hot_keys=max_hot_keys)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    hot, total = find_hot_keys(left, on, min_share or 1 / parts)
     if not hot:
         return left.join(right, list(on), how)
-    parts = target_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    per_part = max(1, total // max(1, parts))
-    rows = [key[:-1] + (int(min(max_salt, max(2, math.ceil(key[-1] / per_part)))),) for key in hot]
+    rows = [key[:-1] + (max(2, math.ceil(key[-1] * parts / total)),) for key in hot if None not in key]
     key_types = {f.name: f.dataType for f in left.schema.fields if f.name in on}
     schema = ", ".join(f"`{k}` {key_types[k].simpleString()}" for k in on) + f", {N_SALT} int"
     hot_df = F.broadcast(spark.createDataFrame(rows, schema))
 
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in on])
     salted_left = (left.join(hot_df, list(on), "left")
-                       .withColumn(SALT, F.when(F.col(N_SALT).isNull(), F.lit(0))
-                                   .otherwise(F.pmod(row_hash, F.col(N_SALT)).cast("int")))
+                       .withColumn(SALT, F.pmod(row_hash, F.when(no_key, parts).otherwise(F.coalesce(N_SALT, F.lit(1))))
+                                   .cast("int"))
                        .drop(N_SALT))
     copied_right = (right.join(hot_df, list(on), "left")
                          .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(N_SALT), F.lit(1)) - 1)))
@@ -83,6 +76,18 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return salted_left.join(copied_right, list(on) + [SALT], how).drop(SALT)
 
 
+def spread_stream_join(left: DataFrame, right: DataFrame, on: Sequence[str], copies: int = 8) -> DataFrame:
+    """Inner join of two streams with the left rows of every key spread over ``copies`` state partitions.
+
+    A stream's hot keys are not known ahead, so all keys are spread; each right row is
+    kept ``copies`` times, which suits a right side of few and narrow rows.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salted = left.withColumn(SALT, F.pmod(row_hash, F.lit(copies)).cast("int"))
+    copied = right.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return salted.join(copied, list(on) + [SALT], "inner").drop(SALT)
+
+
 def enrich_join(left: DataFrame, right: DataFrame, on: Sequence[str], **kwargs) -> DataFrame:
     """Inner equi-join that fetches columns of ``right`` for each matching left row."""
     return skew_safe_join(left, right, on, "inner", **kwargs)

@@ -10,6 +10,7 @@ is still too large it is narrowed again, so the work stays bounded at any scale.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -30,7 +31,7 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], q: float = 0.95, accura
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], q: float = 0.95, accuracy: int = 10_000,
-                    max_candidates: int = 100_000, max_rounds: int = 6) -> dict:
+                    max_candidates: int = 100_000) -> dict:
     """Exact nearest-rank q-quantiles: the smallest v with at least q of the non-NULL values <= v.
 
     NULL when a column has no values.  All columns share each pass: (1) counts and
@@ -68,39 +69,34 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], q: float = 0.95, accurac
     out = {c: None for c in cols}
     for c, st in state.items():
         values = df.select(vals[c].alias("v")).where(F.col("v").isNotNull())
-        out[c] = _exact_quantile(values, st["k"], st["lo"], st["hi"], st["below"], accuracy, max_candidates,
-                                 max_rounds)
+        out[c] = _exact_quantile(values, st["k"], st["lo"], st["hi"], st["below"], accuracy, max_candidates)
     return out
 
 
 def _exact_quantile(values: DataFrame, k: int, lo: float, hi: float, below: int, accuracy: int,
-                    max_candidates: int, max_rounds: int):
+                    max_candidates: int):
     """The rank-k value, known to lie in [lo, hi] with ``below`` values under lo."""
     eps = 1.0 / accuracy
-    current = values
-    for _ in range(max_rounds):
-        m = current.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        pairs = m.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    while True:
+        inside = values.where(F.col("v").between(lo, hi))
+        pairs = inside.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
         few = pairs.limit(max_candidates + 1).collect()
         if len(few) <= max_candidates:
             return _walk(sorted((float(r["v"]), int(r["c"])) for r in few), k - below)
-        inside_n = m.count()
-        target = (k - below) / inside_n
-        brk = m.agg(F.percentile_approx("v", [max(0.0, target - 2 * eps), min(1.0, target + 2 * eps)],
-                                        accuracy).alias("b")).collect()[0]["b"]
-        new_lo, new_hi = float(brk[0]), float(brk[1])
-        cnt = m.agg(F.count_if(F.col("v") < new_lo).alias("below"),
-                    F.count_if((F.col("v") >= new_lo) & (F.col("v") <= new_hi)).alias("inside")).collect()[0]
-        nb, ni = int(cnt["below"]), int(cnt["inside"])
-        if nb < k - below <= nb + ni:
-            below, lo, hi, current = below + nb, new_lo, new_hi, m
+        target = (k - below) / inside.count()
+        first, last = inside.agg(F.percentile_approx("v", [max(0.0, target - 2 * eps), min(1.0, target + 2 * eps)],
+                                                     accuracy)).collect()[0][0]
+        under, within = inside.agg(F.count_if(F.col("v") < first), F.count_if(F.col("v").between(first, last))).collect()[0]
+        if under < k - below <= under + within and (first, last) != (lo, hi):
+            lo, hi, below = first, last, below + under
+            continue
+        # The sketch narrows no further: halve the range instead, which always ends.
+        middle = max(lo, -sys.float_info.max) / 2 + min(hi, sys.float_info.max) / 2
+        lower = inside.where(F.col("v") <= middle).count()
+        if lower >= k - below:
+            hi = middle
         else:
-            max_candidates = inside_n
-    m = current.where((F.col("v") >= lo) & (F.col("v") <= hi))
-    rows = m.groupBy("v").agg(F.count(F.lit(1)).alias("c")).limit(max_candidates + 1).collect()
-    if len(rows) > max_candidates:
-        raise RuntimeError("quantile bracket did not narrow; raise max_rounds or accuracy")
-    return _walk(sorted((float(r["v"]), int(r["c"])) for r in rows), k - below)
+            lo, below = math.nextafter(middle, math.inf), below + lower
 
 
 def _walk(pairs, rank: int):

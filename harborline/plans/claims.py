@@ -19,7 +19,7 @@ from harborline.functions.columns import (
     chain_dates, extract_offset, flag_rules, is_missing, null_sentinels, processing_days, read_amount, read_int,
     read_long, restrict_domain,
 )
-from harborline.operators.joins import enrich_join
+from harborline.operators.joins import enrich_join, skew_safe_join, spread_stream_join
 from harborline.operators.quality import (
     DROP, WARN, Expectation, IssueRule, IssueSpec, expect_drop, expectation_metrics,
     issue_log, quarantine, record_label,
@@ -112,7 +112,7 @@ def joined(bronze_claims: DataFrame, bronze_policies: DataFrame, literal_days: b
     """
     if bronze_claims.isStreaming or bronze_policies.isStreaming:
         # Two streams: a stream-stream inner join with no time bound (state kept for both sides).
-        j = parse(bronze_claims).join(policy_dates(bronze_policies), ["policyid"], "inner")
+        j = spread_stream_join(parse(bronze_claims), policy_dates(bronze_policies), ["policyid"])
     else:
         j = enrich_join(parse(bronze_claims), policy_dates(bronze_policies), ["policyid"], **join_opts)
     incident, logged, processed = chain_dates(
@@ -247,8 +247,8 @@ def without_policy(bronze_claims: DataFrame, bronze_policies: DataFrame) -> Data
     ).where(F.col("claimid").isNotNull() & F.col("policyid").isNotNull())
     numbers = (bronze_policies.select(F.col("policy_number").cast("bigint").alias("policyid"))
                .where(F.col("policyid").isNotNull()).distinct())
-    return claims.join(numbers, ["policyid"], "left_anti").select("claimid", "policyid", "file_path",
-                                                                  "load_timestamp")
+    return skew_safe_join(claims, numbers, ["policyid"], "left_anti").select("claimid", "policyid", "file_path",
+                                                                           "load_timestamp")
 
 
 def late_policy_rows(joined_rows: DataFrame) -> DataFrame:

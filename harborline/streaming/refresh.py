@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborline import storage
-from harborline.operators.aggregates import survivorship
 from harborline.operators.quality import expectation_counts, with_failing_pct
 from harborline.plans import cars, claims, customers, gold, policy, sales
 from harborline.sources.landing import ingest_feed
@@ -21,6 +20,7 @@ from harborline.streaming.runtime import (
 )
 
 MODULES = {"customers": customers, "policy": policy, "cars": cars, "sales": sales, "claims": claims}
+DIMENSIONS = {"customers": gold.dim_customers, "policy": gold.dim_policy, "cars": gold.dim_cars}
 
 
 def _drop_batch(df: DataFrame | None) -> DataFrame | None:
@@ -30,7 +30,7 @@ def _drop_batch(df: DataFrame | None) -> DataFrame | None:
 # ------------------------------------------------------------------ ingest
 
 def ingest_landing(spark: SparkSession, landing_dir: str, feed: str, sink: str, checkpoint: str,
-                   files_per_batch: int = 1) -> None:
+                   files_per_batch: int | None = None) -> None:
     """Load the landing files that arrived since the last run into the feed's raw sink.
 
     A path already loaded by an earlier batch is skipped, so a file delivered again
@@ -57,7 +57,7 @@ def read_raw(spark: SparkSession, sink: str) -> DataFrame | None:
 # ------------------------------------------------------------ silver claims
 
 def silver_claims(spark: SparkSession, claims_dir: str, policies_dir: str, sink: str, checkpoint: str,
-                  files_per_batch: int = 1) -> None:
+                  files_per_batch: int | None = None) -> None:
     """Clean claims from two streams; a claim joins a policy row that arrives later."""
     c = file_stream(spark, claims_dir, files_per_batch=files_per_batch)
     p = file_stream(spark, policies_dir, files_per_batch=files_per_batch)
@@ -71,7 +71,7 @@ def read_parquet_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def fact_claims(spark: SparkSession, claims_dir: str, policies_dir: str, store: str, checkpoint: str,
-                files_per_batch: int = 1) -> None:
+                files_per_batch: int | None = None) -> None:
     """The claim fact kept current: per-claim maxima of each batch folded into the stored fact."""
     c = file_stream(spark, claims_dir, files_per_batch=files_per_batch)
     p = file_stream(spark, policies_dir, files_per_batch=files_per_batch)
@@ -86,25 +86,23 @@ def fact_claims(spark: SparkSession, claims_dir: str, policies_dir: str, store:
     run_available(foreach_batch(rows, handle), checkpoint, "fact_claims")
 
 
-def dim_customers(spark: SparkSession, customers_dir: str, store: str, checkpoint: str,
-                  files_per_batch: int = 1) -> None:
-    """The customer dimension kept current from a stream of raw customer rows."""
-    rows = customers.silver(file_stream(spark, customers_dir, files_per_batch=files_per_batch))
-
-    def fold(df):
-        return survivorship(df, ["customer_id"], gold.DIM_CUSTOMER_COLUMNS)
+def dimension(spark: SparkSession, entity: str, rows_dir: str, store: str, checkpoint: str,
+              files_per_batch: int | None = None) -> None:
+    """The customer, policy or car dimension kept current from a stream of the feed's raw rows."""
+    rows = MODULES[entity].silver(file_stream(spark, rows_dir, files_per_batch=files_per_batch))
+    fold = DIMENSIONS[entity]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fold_into(spark, store, batch_id, fold(batch), fold)
 
-    run_available(foreach_batch(rows, handle), checkpoint, "dim_customers")
+    run_available(foreach_batch(rows, handle), checkpoint, f"dim_{entity}")
 
 
 def read_folded(spark: SparkSession, store: str) -> DataFrame | None:
     return read_latest(spark, store)
 
 
-def fact_sales(spark: SparkSession, sales_dir: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def fact_sales(spark: SparkSession, sales_dir: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """The sales fact from a stream of raw sales; repeats across all waves removed (stateful).
 
     Every fact row ever written is remembered, so a repeat arriving at any later time is
@@ -121,7 +119,7 @@ def fact_sales(spark: SparkSession, sales_dir: str, sink: str, checkpoint: str,
 # -------------------------------------------------------------- audits
 
 def feed_audit(spark: SparkSession, entity: str, bronze_dir: str, out_root: str, checkpoint: str,
-               files_per_batch: int = 1, with_silver: bool = True) -> None:
+               files_per_batch: int | None = None, with_silver: bool = True) -> None:
     """Clean, quarantine and issue tables of one feed from one read of each micro-batch."""
     mod = MODULES[entity]
     stream = file_stream(spark, bronze_dir, files_per_batch=files_per_batch)
@@ -144,7 +142,7 @@ def read_audit(spark: SparkSession, out_root: str, kind: str, entity: str) -> Da
 
 
 def claim_metrics(spark: SparkSession, claims_dir: str, policies_dir: str, sink: str, checkpoint: str,
-                  files_per_batch: int = 1) -> None:
+                  files_per_batch: int | None = None) -> None:
     """Claim expectation failures counted per wave of the joined claim stream."""
     c = file_stream(spark, claims_dir, files_per_batch=files_per_batch)
     p = file_stream(spark, policies_dir, files_per_batch=files_per_batch)
