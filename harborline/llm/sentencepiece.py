@@ -206,8 +206,10 @@ def encode_texts(docs: DataFrame, text: str = "text", model: str | None = None,
 
         return encode
 
-    added = [StructField(ids, ArrayType(IntegerType(), False))] + [StructField(decoded, StringType())] * bool(decoded)
-    return add_columns(docs, [text], StructType(added), make, as_arrow=True)
+    added = StructType([StructField(ids, ArrayType(IntegerType(), False))])
+    if decoded:
+        added = added.add(decoded, StringType())
+    return add_columns(docs, [text], added, make, as_arrow=True)
 
 
 def decode_ids(docs: DataFrame, ids: str = "piece_ids", model: str | None = None, text: str = "decoded") -> DataFrame:

@@ -96,6 +96,8 @@ def test_pieces_equal_the_library_and_decode_again(spark):
     texts = ODD_TEXTS + real_texts(60)
     docs = corpus(spark, [*enumerate(texts), (1000, None)])
     got = {r.doc_id: r for r in sentencepiece.decode_ids(sentencepiece.encode_texts(docs)).collect()}
+    once = {r.doc_id: r for r in sentencepiece.encode_texts(docs, decoded="decoded").collect()}
+    assert {i: (r.piece_ids, r.decoded) for i, r in once.items()} == {i: (r.piece_ids, r.decoded) for i, r in got.items()}
     for i, text in enumerate(texts):
         assert got[i].piece_ids == library.encode(text), text[:50]
         assert got[i].decoded == text.replace("▁", " ")
