@@ -4,7 +4,8 @@ A text is its sequence of five-word shingles, each labelled with its occurrence.
 takes the few shingles with the smallest hashes and keeps them in text order, so texts
 share a sketch if they share these shingles in the same order.  Texts that share a sketch
 are candidates; an alignment inside a band then decides how much of the two sequences
-matches in order.
+matches in order.  Most copies are found at the ends of their sketch's group; the pairs
+that this leaves open are first narrowed by a bound that never rules out a copy.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from harborline.session import materialize
 SHINGLE_WORDS = 5
 SKETCHES = 16
 SHINGLES_PER_SKETCH = 3
+#: 64-bit words of a text's parity bits.
+PARITY_WORDS = 16
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -78,6 +81,15 @@ def order_sketches(keys: np.ndarray, sketches: int = SKETCHES, picked: int = SHI
     return out.view(np.int64).tolist()
 
 
+def parities(keys: np.ndarray) -> list[int]:
+    """Whether each of ``64 * PARITY_WORDS`` cells holds an odd number of the shingles, as bits.
+
+    Two texts differ in at least as many shingles as their bits do.
+    """
+    cells = np.bincount((keys % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits(cells % 2 == 1).view(np.int64).tolist()
+
+
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Shingles of both texts that align in order, over all of both; 0 where it can't reach ``least``.
 
@@ -105,11 +117,16 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, sketches): an exact key of the whole text, and its sketches."""
-    fields = StructType([StructField("sketches", ArrayType(LongType(), False))])
+    """(doc_id, text_key, sketches, parities, shingles): the first is an exact key of the whole text, the last a count."""
+    fields = StructType([StructField("sketches", ArrayType(LongType(), False)),
+                         StructField("parities", ArrayType(LongType(), False)), StructField("shingles", LongType())])
 
     def make():
-        return lambda texts: [[order_sketches(shingles(t)) for t in texts]]
+        def sketch(texts: list) -> list:
+            keys = [shingles(t) for t in texts]
+            return [[order_sketches(k) for k in keys], [parities(k) for k in keys], [len(k) for k in keys]]
+
+        return sketch
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     keyed = texts.withColumn("text_key", F.unhex(F.md5("text")))
@@ -119,13 +136,37 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 def candidate_pairs(posted: DataFrame) -> DataFrame:
     """(a, b) with a < b: each member of a sketch's group with its lowest and its highest member.
 
-    The number of pairs is linear in the size of a group, whatever that size is.
+    The number of pairs is linear in the size of a group, whatever that size is;
+    ``remaining_pairs`` adds those that their links leave open.
     """
     ends = posted.groupBy("sketch").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
     met = posted.join(ends, "sketch").select("rep", F.explode(F.array("low", "high")).alias("other"))
     return met.where("rep <> other").select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct()
 
 
+def remaining_pairs(posted: DataFrame, prints: DataFrame, classes: DataFrame, met: DataFrame, least: float) -> DataFrame:
+    """(a, b) with a < b: texts that share a sketch but no class, have not met, and may align by ``least``.
+
+    Of two classes one is not the largest of the sketch, so members outside the largest
+    meet all others.
+    """
+    spark = posted.sparkSession
+    rated = posted.join(classes.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "sketch", "rep", F.coalesce("component", "rep").alias("class_id"))
+    sizes = rated.groupBy("sketch", "class_id").agg(F.count("*").alias("rows"))
+    mixed = (sizes.groupBy("sketch").agg(F.max(F.struct("rows", "class_id")).alias("most"), F.count("*").alias("classes"))
+             .where("classes > 1").select("sketch", F.col("most.class_id").alias("largest")))
+    bits = prints.select(F.col("doc_id").alias("rep"), "shingles", *[F.col("parities")[i].alias(f"p{i}") for i in range(PARITY_WORDS)])
+    members = materialize(rated.join(mixed, "sketch").join(bits, "rep"), spark, "open-sketches")
+    others = members.where("class_id <> largest").select("sketch", *[F.col(c).alias(f"other_{c}") for c in members.columns
+                                                                     if c not in ("sketch", "largest")])
+    differing = sum((F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"other_p{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
+    most = (F.col("shingles") + F.col("other_shingles")) * F.lit((1 - least) / (1 + least)) + F.lit(1e-6)
+    pairs = (members.hint("merge").join(others, "sketch").where((F.col("class_id") != F.col("other_class_id")) & (differing <= most))
+             .select(F.least("rep", "other_rep").alias("a"), F.greatest("rep", "other_rep").alias("b")).distinct())
+    return pairs.join(met.hint("merge"), ["a", "b"], "left_anti")
+
+
 def verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """The pairs whose texts align by at least ``least``."""
     spark = docs.sparkSession
@@ -160,8 +201,11 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     posted = materialize(copies.where("rep IS NOT NULL").select("rep", F.explode("sketches").alias("sketch")), spark,
                          "posted-sketches")
     pairs = materialize(candidate_pairs(posted), spark, "candidate-pairs")
-    links = verified(pairs, docs, least)
-    classes = connected_components(links)
+    classes = materialize(connected_components(verified(pairs, docs, least)), spark, "linked-texts")
+    remaining = materialize(remaining_pairs(posted, prints, classes, pairs, least), spark, "remaining-pairs")
+    if not remaining.isEmpty():
+        known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        classes = connected_components(verified(remaining, docs, least).unionByName(known))
     of_text = (copies.select("text_key", "rep").join(classes, F.col("rep") == F.col("node"), "left")
                .select("text_key", F.coalesce("component", "rep").alias("class_id")))
     return prints.join(of_text, "text_key", "left").select(

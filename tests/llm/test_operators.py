@@ -264,6 +264,20 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert neardup.group_near_duplicates(corpus(spark, [])).count() == 0
 
 
+def test_copies_near_to_one_original_share_its_class_wherever_its_id_lies(spark):
+    draw = np.random.default_rng(8)
+    original, rows = [f"w{n}" for n in draw.integers(0, 5000, 500)], []
+    for i in range(120):
+        words = list(original)
+        for at in draw.choice(500, 0 if i == 60 else 9, replace=False):
+            words[at] = f"new{draw.integers(10 ** 9)}"
+        rows.append((i, " ".join(words)))
+    keys = [neardup.shingles(t) for _, t in rows]
+    near = [i for i in range(120) if neardup.aligned_share(keys[i], keys[60], 0.8) >= 0.8]
+    got = {r.doc_id: r.class_id for r in neardup.group_near_duplicates(corpus(spark, rows)).collect()}
+    assert len(near) > 100 and {got[i] for i in near} == {min(near)}
+
+
 def test_components_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     links = [(int(a), int(b)) for a, b in draw.integers(0, 300, size=(170, 2))] + [(400 + i, 401 + i) for i in range(30)]
