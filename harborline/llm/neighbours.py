@@ -20,7 +20,7 @@ from harborline.session import materialize
 PIVOTS = 128
 ORDERED_PIVOTS = 40
 #: Share of a block that is ranked exactly.
-RERANKED = 0.2
+RERANKED = 0.5
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
 

@@ -239,6 +239,20 @@ def test_neighbours_reach_recall_and_keep_ties_in_order(spark):
                              F.lit(True)).count() == 0
 
 
+def test_neighbours_reach_recall_on_stored_embeddings(spark):
+    folder = data_dir("sf0.1")
+    rows = spark.read.parquet(os.path.join(folder, "embeddings.parquet")).orderBy("vec_id").collect()
+    ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], dtype=np.float64)
+    found = collections.defaultdict(set)
+    for r in queries.nearest_vectors(spark, folder).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for query in np.flatnonzero(ids % 20 == 0):
+        order = [ids[i] for i in np.argsort(-(vectors @ vectors[query]), kind="stable") if i != query][:20]
+        hits += len(found[ids[query]] & set(order))
+    assert hits >= 0.95 * 20 * len(found)
+
+
 def test_classifier_ranks_held_out_documents(spark):
     folder = data_dir("sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
