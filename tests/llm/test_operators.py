@@ -132,6 +132,14 @@ def test_page_text_keeps_the_article_only(spark):
     assert got == {1: "Fish &amp; chips One bold word next Last", 2: "", 3: "", 4: "just text"}
 
 
+def test_names_of_headings_and_sections_do_not_drop_their_text():
+    page = """<article><h1 class="entry-header">Title</h1><section id="related-work"><h2 id="social-history">Social
+      history</h2><p title="The hidden cost">Cost</p></section><div class="share-buttons">Share</div>
+      <p hidden>No</p><p style="display: none">No</p><div class="related">No</div></article>"""
+    assert [text for text, _ in pages.blocks_of(page)] == ["Title", "Social history", "Cost"]
+    assert pages.blocks_of('<h2 id="social-history">Social history</h2>') == [("Social history", False)]
+
+
 def test_passages_shared_by_pages_without_an_article_go(spark):
     shared = "this long line stands on every page of the whole site today"
     rows = [(i, f"https://Host.example/{i}", f"<div>{shared}</div><div>page{i} has words of its own {i}</div>") for i in range(40)]
