@@ -147,6 +147,15 @@ def test_passages_shared_by_pages_without_an_article_go(spark):
     assert {r.text for r in got} == {f"page{i} has words of its own {i}" for i in range(40)}
 
 
+def test_passages_that_two_pages_share_go_on_hosts_of_any_size(spark):
+    rows = [(i, "http://a.b/", f"<div>words own{i}</div><div>{' '.join(f'p{i // 2}w{n}' for n in range(10))}</div>end{i}")
+            for i in range(24)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for pool in (5, 100):
+        assert {r.page_id: r.text for r in pages.extract_text(table, pool=pool).collect()} == \
+            {i: f"words own{i} end{i}" for i in range(24)}
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2), max_size=12), min_size=1, max_size=4), st.integers(1, 4))
 def test_shared_tokens_equal_brute_force(streams, length):
