@@ -278,6 +278,12 @@ def test_classifier_ranks_held_out_documents(spark):
     assert all(0 <= r.score <= 1 and r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in scored)
 
 
+def test_classifier_accepts_all_documents_without_labels(spark):
+    docs = corpus(spark, [(1, "some words of a text"), (2, ""), (3, None)])
+    model = classifier.train_classifier(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert [r.predicted for r in classifier.score_documents(docs, model).collect()] == [1, 1, 1]
+
+
 def test_near_copies_share_a_class_and_others_do_not(spark):
     draw = np.random.default_rng(5)
     text = lambda: " ".join(f"w{n}" for n in draw.integers(0, 5000, 200))
