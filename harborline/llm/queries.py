@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborline.llm import (chat, classifier, neardup, neighbours, packing, pages, rules, sentencepiece, sharding,
-                            urls)
+from harborline.llm import (chat, classifier, exactsearch, neardup, neighbours, packing, pages, repair, rules,
+                            sentencepiece, sharding, urls, whitening)
 from harborline.plans.feeds import read_table
 from harborline.session import use_utc
 
@@ -87,3 +87,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     judged = urls.filter_urls(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "strict_hits", "soft_hits")
+
+
+def exact_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every vector whose id is divisible by 20, in 64ths."""
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", exactsearch.fixed_point(F.col("embedding"), 64).alias("vector"))
+    return exactsearch.search_exactly(vectors, F.col("vec_id") % 20 == 0)
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What the cheapest repair of each conversation changes, as counts, edits and a digest."""
+    return repair.summarise_repairs(repair.repair_turns(turns), conversations)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading components of every embedding, in 1024ths, at unit variance."""
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", exactsearch.fixed_point(F.col("embedding"), 1024, 100_000).alias("vector"))
+    return whitening.whiten(vectors)
