@@ -1,7 +1,7 @@
 """Load landing files into raw (bronze) rows, whatever their headers.
 
-A landing file is one row ``(file_id, file_path, feed, arrived_at, content)``; the
-same shape comes from a folder of real files through ``read_landing_folder``.  The
+A landing file is one row ``(file_id, file_path, feed, arrived_at, content)``.  CSV files
+of any size in a folder are read in parts by ``large_csv`` and bound the same way.  The
 parsing runs inside Spark: each file's text is split into lines, the header line is
 kept beside its data lines, and every data line is parsed with ``from_csv`` and
 bound to columns **by header name**, so files with different headers or column
@@ -108,12 +108,15 @@ def read_landing_folder(spark: SparkSession, root: str, glob: str = "*") -> Data
 
 
 def clean_text(content: Column) -> Column:
-    """File text without a leading byte-order mark and without carriage returns."""
-    return F.regexp_replace(F.regexp_replace(content, "^\ufeff", ""), "\r", "")
+    """File text without byte-order marks at line starts and without carriage returns."""
+    return F.regexp_replace(F.regexp_replace(content, "(?m)^\ufeff", ""), "\r", "")
 
 
-#: One CSV record: quoted fields may hold line breaks.
-RECORD = r'(?:"(?:[^"]++|"")*+"|[^"\n]++)++'
+#: One CSV record.  A quote opens a field only at the field's start, and such a field may hold
+#: line breaks; any other quote, or one that is never closed, is an ordinary character.
+RECORD = r'(?:(?<![^,\n])"(?:[^"]++|"")*+"|[^\n"]++|")++'
+#: The first record that is not blank, in a text as it arrived.
+FIRST_RECORD = "\\A(?:\ufeff?[ \r]*+\n)*+\ufeff?(" + RECORD.replace("^,", "^\ufeff,") + ")"
 
 
 def _lines(content: Column) -> Column:
@@ -121,7 +124,7 @@ def _lines(content: Column) -> Column:
     return F.filter(F.regexp_extract_all(clean_text(content), F.lit(RECORD), F.lit(0)), lambda x: F.trim(x) != "")
 
 
-def _split_fields(line: Column, width: int) -> Column:
+def split_fields(line: Column, width: int) -> Column:
     """The fields of one CSV line (double quotes honoured), as an array of ``width`` strings."""
     schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE", "escape": "\"", "inputBufferSize": "4096"})
@@ -131,22 +134,27 @@ def _split_fields(line: Column, width: int) -> Column:
 def with_header(files: DataFrame) -> DataFrame:
     """One row per file with its header line and its data lines."""
     lines = _lines(F.col("content"))
-    return files.select("file_id", "file_path", "feed", "arrived_at",
-                        F.element_at(lines, 1).alias("header_line"),
+    return files.select("file_id", "file_path", "feed", "arrived_at", _header_line().alias("header_line"),
                         F.slice(lines, 2, 1 << 30).alias("data_lines"))
 
 
-def _header_names(header_line: Column, width: int) -> Column:
-    return F.transform(_split_fields(header_line, width), lambda n: F.trim(n))
+def _header_line() -> Column:
+    """The first record of ``content``, found without splitting the rest; NULL in a blank file."""
+    first = clean_text(F.regexp_extract("content", FIRST_RECORD, 1))
+    return F.when(F.trim(first) != "", first)
+
+
+def header_names(header_line: Column, width: int) -> Column:
+    return F.transform(split_fields(header_line, width), lambda n: F.trim(n))
 
 
 def header_lines(files: DataFrame) -> list[str]:
     """Distinct header lines of the files (one short string each)."""
-    return [r["header_line"] for r in with_header(files).select("header_line").distinct().collect()
+    return [r["header_line"] for r in files.select(_header_line().alias("header_line")).distinct().collect()
             if r["header_line"] is not None]
 
 
-def _width(headers: Sequence[str]) -> int:
+def header_width(headers: Sequence[str]) -> int:
     widths = [len(_split_header_text(h)) for h in headers]
     return max(widths) if widths else 1
 
@@ -182,18 +190,23 @@ def parse_csv_files(files: DataFrame, columns: Sequence[tuple[str, str]], late:
     ``load_timestamp``, then ``late`` columns and any header names not listed (as text).
     """
     headers = list(headers) if headers is not None else header_lines(files)
-    width = _width(headers)
-    known = {n for n, _ in columns} | {n for n, _ in late}
-    extra = sorted({n for h in headers for n in _split_header_text(h) if n and n not in known})
-    typed_cols = list(columns) + list(late) + [(n, "string") for n in extra]
-
+    width = header_width(headers)
     # Parse each header and each data line exactly once: the parses sit below and
     # inside the generator, so later projections read their results.
-    per_file = with_header(files).select("file_path", _header_names(F.col("header_line"), width).alias("__names"),
+    per_file = with_header(files).select("file_path", header_names(F.col("header_line"), width).alias("__names"),
                                          "data_lines")
-    rows = per_file.select("file_path", "__names", F.posexplode(
-        F.transform("data_lines", lambda line: _split_fields(line, width))).alias("__line_no", "__fields"))
+    rows = per_file.select("file_path", "__names", F.explode(
+        F.transform("data_lines", lambda line: split_fields(line, width))).alias("__fields"))
+    return bind_by_name(rows, headers, columns, late, load_time, drop_blank)
+
 
+def bind_by_name(rows: DataFrame, headers: Sequence[str], columns: Sequence[tuple[str, str]],
+                 late: Sequence[tuple[str, str]] = (), load_time: Column | None = None,
+                 drop_blank: bool = False) -> DataFrame:
+    """Typed columns from ``__fields``, each found by its place in ``__names`` (see ``parse_csv_files``)."""
+    known = {n for n, _ in columns} | {n for n, _ in late}
+    extra = sorted({n for h in headers for n in _split_header_text(h) if n and n not in known})
+    typed_cols = list(columns) + list(late) + [(n, "string") for n in extra]
     values, rescued = {}, []
     for name, type_name in typed_cols:
         pos = F.array_position(F.col("__names"), name)
@@ -279,9 +292,18 @@ def ingest_feed(landing: DataFrame, feed: str, load_time: Column | None = None)
 
 
 def ingest_folder(spark: SparkSession, root: str, feed: str, load_time: Column | None = None) -> DataFrame:
-    """Raw rows of the files of one feed found anywhere under ``root`` (real files on storage)."""
-    pattern = (CSV_FEEDS.get(feed) or JSON_FEEDS[feed])["pattern"]
-    return ingest_feed(read_landing_folder(spark, root, pattern), feed, load_time)
+    """Raw rows of the files of one feed found anywhere under ``root`` (real files on storage).
+
+    CSV files may be of any size, since many tasks share each one; a JSON file is one array
+    and read by one task.
+    """
+    if feed in JSON_FEEDS:
+        return ingest_feed(read_landing_folder(spark, root, JSON_FEEDS[feed]["pattern"]), feed, load_time)
+    from harborline.sources.large_csv import read_csv_folder
+
+    spec = CSV_FEEDS[feed]
+    return read_csv_folder(spark, root, spec["pattern"], spec["columns"], spec["late"], load_time,
+                           drop_blank=spec.get("drop_blank", False))
 
 
 def header_variants(landing: DataFrame) -> DataFrame:
@@ -294,8 +316,8 @@ def header_variants(landing: DataFrame) -> DataFrame:
     for p in parts[1:]:
         allf = allf.unionByName(p)
     headers = [r["header_line"] for r in allf.select("header_line").distinct().collect() if r["header_line"]]
-    width = _width(headers)
-    names = F.filter(_header_names(F.col("header_line"), width), lambda x: x.isNotNull())
+    width = header_width(headers)
+    names = F.filter(header_names(F.col("header_line"), width), lambda x: x.isNotNull())
     return (allf.select("feed", "file_path", "arrived_at", F.array_join(names, ",").alias("header"),
                         F.size(names).alias("n_columns"))
                 .groupBy("feed", "header")
@@ -314,10 +336,10 @@ def infer_column_types(landing: DataFrame) -> DataFrame:
     for p in parts[1:]:
         allf = allf.unionByName(p)
     headers = [r["header_line"] for r in allf.select("header_line").distinct().collect() if r["header_line"]]
-    width = _width(headers)
-    per_file = allf.select("feed", _header_names(F.col("header_line"), width).alias("names"), "data_lines")
+    width = header_width(headers)
+    per_file = allf.select("feed", header_names(F.col("header_line"), width).alias("names"), "data_lines")
     lines = per_file.select("feed", "names", F.explode(
-        F.transform("data_lines", lambda line: _split_fields(line, width))).alias("vals"))
+        F.transform("data_lines", lambda line: split_fields(line, width))).alias("vals"))
     cells = lines.select("feed", F.explode(F.arrays_zip("names", "vals")).alias("cell"))
     # Names count even where no file with them holds a data line.
     unseen = per_file.select("feed", F.explode("names").alias("names")).select(
