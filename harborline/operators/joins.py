@@ -43,14 +43,15 @@ def find_hot_keys(df: DataFrame, on: Sequence[str], min_share: float, min_rows:
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
-                   min_share: float | None = None) -> DataFrame:
+                   min_share: float | None = None, spread_by: Sequence[str] | None = None) -> DataFrame:
     """Equi-join on the same-named columns ``on``, splitting hot left keys over salt buckets.
 
     ``how`` is ``inner``, ``left`` or ``left_anti``.  A key is hot from ``min_share`` of the
     left rows, by default one shuffle partition's even share, and gets a bucket for each
     such share.  Rows with a NULL key match nothing and are spread over all partitions.  A
-    left row's bucket comes from a hash of the whole row, so a retried task puts it in the
-    same place.
+    left row's bucket comes from a hash of its columns ``spread_by`` (all by default), so a
+    retried task puts it in the same place.  Name a few telling columns where rows are wide:
+    Spark derives facts from the hash while it plans, and those grow with each column.
     """
     if how not in ("inner", "left", "left_anti"):
         raise ValueError("skew_safe_join supports inner, left and left_anti joins")
@@ -64,7 +65,7 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     schema = ", ".join(f"`{k}` {key_types[k].simpleString()}" for k in on) + f", {N_SALT} int"
     hot_df = F.broadcast(spark.createDataFrame(rows, schema))
 
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    row_hash = F.xxhash64(*(spread_by or left.columns))
     no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in on])
     salted_left = (left.join(hot_df, list(on), "left")
                        .withColumn(SALT, F.pmod(row_hash, F.when(no_key, parts).otherwise(F.coalesce(N_SALT, F.lit(1))))
@@ -76,18 +77,6 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return salted_left.join(copied_right, list(on) + [SALT], how).drop(SALT)
 
 
-def spread_stream_join(left: DataFrame, right: DataFrame, on: Sequence[str], copies: int = 8) -> DataFrame:
-    """Inner join of two streams with the left rows of every key spread over ``copies`` state partitions.
-
-    A stream's hot keys are not known ahead, so all keys are spread; each right row is
-    kept ``copies`` times, which suits a right side of few and narrow rows.
-    """
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    salted = left.withColumn(SALT, F.pmod(row_hash, F.lit(copies)).cast("int"))
-    copied = right.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    return salted.join(copied, list(on) + [SALT], "inner").drop(SALT)
-
-
 def enrich_join(left: DataFrame, right: DataFrame, on: Sequence[str], **kwargs) -> DataFrame:
     """Inner equi-join that fetches columns of ``right`` for each matching left row."""
     return skew_safe_join(left, right, on, "inner", **kwargs)

@@ -19,7 +19,7 @@ from harborline.functions.columns import (
     chain_dates, extract_offset, flag_rules, is_missing, null_sentinels, processing_days, read_amount, read_int,
     read_long, restrict_domain,
 )
-from harborline.operators.joins import enrich_join, skew_safe_join, spread_stream_join
+from harborline.operators.joins import enrich_join, skew_safe_join
 from harborline.operators.quality import (
     DROP, WARN, Expectation, IssueRule, IssueSpec, expect_drop, expectation_metrics,
     issue_log, quarantine, record_label,
@@ -110,11 +110,13 @@ def joined(bronze_claims: DataFrame, bronze_policies: DataFrame, literal_days: b
     Keeps the lineage columns ``claim_loaded``, ``policy_loaded`` and
     ``claim_file_path`` beside the silver columns; no row is dropped yet.
     """
-    if bronze_claims.isStreaming or bronze_policies.isStreaming:
-        # Two streams: a stream-stream inner join with no time bound (state kept for both sides).
-        j = spread_stream_join(parse(bronze_claims), policy_dates(bronze_policies), ["policyid"])
-    else:
-        j = enrich_join(parse(bronze_claims), policy_dates(bronze_policies), ["policyid"], **join_opts)
+    return date_claims(parse(bronze_claims), policy_dates(bronze_policies), literal_days, **join_opts)
+
+
+def date_claims(parsed: DataFrame, policies: DataFrame, literal_days: bool = False, **join_opts) -> DataFrame:
+    """``joined`` for rows that ``parse`` and ``policy_dates`` have read already."""
+    join_opts = {"spread_by": ["claimid", "claim_file_path"]} | join_opts
+    j = enrich_join(parsed, policies, ["policyid"], **join_opts)
     incident, logged, processed = chain_dates(
         F.col("policy_bind_date"),
         [F.col("incident_happened_in_days"), F.col("claim_logged_in_days"), F.col("claim_processed_in_days")])

@@ -1,33 +1,62 @@
 """Incremental versions of the warehouse jobs, each one checkpointed streaming query.
 
-The functions take the folders a stream reads and the folders it writes; each call
-processes everything that has arrived and stops, so calling again after new files
-land resumes from the checkpoint.  ``read_*`` functions return the stored result.
+A query takes everything that has arrived and stops, so calling it again after new files
+land resumes from the checkpoint.  Each micro-batch is one step of a ``TableLog``: it adds
+its own rows, or its own partial results per key, to every table that the query keeps, and
+commits them together.  ``read_table`` returns a table as it stands.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborline import storage
-from harborline.operators.quality import expectation_counts, with_failing_pct
-from harborline.plans import cars, claims, customers, gold, policy, sales
+from harborline.operators.quality import combine_issues, expectation_counts, with_failing_pct
+from harborline.plans import anomaly, cars, claims, customers, gold, kpis, policy, sales
+from harborline.plans.feeds import BRONZE
 from harborline.sources.landing import ingest_feed
 from harborline.streaming.runtime import (
-    BATCH, file_stream, fold_into, foreach_batch, other_batches, read_batches, read_latest, run_available,
-    write_batch,
+    BATCH, file_stream, foreach_batch, other_batches, read_batches, run_available, write_batch,
 )
+from harborline.streaming.tablelog import TableLog
+from harborline.warehouse import Warehouse
 
 MODULES = {"customers": customers, "policy": policy, "cars": cars, "sales": sales, "claims": claims}
 DIMENSIONS = {"customers": gold.dim_customers, "policy": gold.dim_policy, "cars": gold.dim_cars}
+CLAIM_TABLES = ("silver_claims", "fact_claims", "expectation_metrics_claims")
+#: Waiting claims are stored by this many hashes of their policy, so that few policies open few files.
+KEY_BUCKETS = 16
+
+
+def unique_sales(facts: DataFrame) -> DataFrame:
+    """Each sales fact once, with the time it was first written."""
+    return facts.groupBy(*gold.FACT_SALE_COLUMNS).agg(F.min("dw_insert_timestamp").alias("dw_insert_timestamp"))
+
+
+def metric_totals(per_step: DataFrame) -> DataFrame:
+    """Totals over all steps of per-step expectation counts."""
+    return with_failing_pct(_summed_counts(per_step))
+
+
+def _summed_counts(counts: DataFrame) -> DataFrame:
+    return (counts.groupBy("rule_name", "action")
+            .agg(F.sum("rows_checked").alias("rows_checked"), F.sum("failing_rows").alias("failing_rows")))
+
 
+#: How the parts of these tables combine; all other tables are the rows of all steps.
+MERGES = {"dim_customers": gold.dim_customers, "dim_policy": gold.dim_policy, "dim_cars": gold.dim_cars,
+          "fact_claims": gold.fact_claims, "fact_sales": unique_sales, "expectation_metrics_claims": _summed_counts}
 
-def _drop_batch(df: DataFrame | None) -> DataFrame | None:
-    return None if df is None else df.drop(BATCH)
 
+def read_table(log: TableLog, name: str, through: int | None = None) -> DataFrame | None:
+    """A table that a refresh keeps, as of the newest step (or of step ``through``)."""
+    return log.read(name, MERGES.get(name), through)
 
-# ------------------------------------------------------------------ ingest
+
+# ------------------------------------------------------------------ file ingest
 
 def ingest_landing(spark: SparkSession, landing_dir: str, feed: str, sink: str, checkpoint: str,
                    files_per_batch: int | None = None) -> None:
@@ -51,111 +80,185 @@ def ingest_landing(spark: SparkSession, landing_dir: str, feed: str, sink: str,
 
 def read_raw(spark: SparkSession, sink: str) -> DataFrame | None:
     """The raw rows loaded so far (columns of all batches; older rows NULL in new ones)."""
-    return _drop_batch(read_batches(spark, sink))
-
-
-# ------------------------------------------------------------ silver claims
-
-def silver_claims(spark: SparkSession, claims_dir: str, policies_dir: str, sink: str, checkpoint: str,
-                  files_per_batch: int | None = None) -> None:
-    """Clean claims from two streams; a claim joins a policy row that arrives later."""
-    c = file_stream(spark, claims_dir, files_per_batch=files_per_batch)
-    p = file_stream(spark, policies_dir, files_per_batch=files_per_batch)
-    rows = claims.silver(c, p)
-    run_available(rows.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint,
-                  "silver_claims")
+    stored = read_batches(spark, sink)
+    return None if stored is None else stored.drop(BATCH)
 
 
-def read_parquet_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink)
+# ------------------------------------------------------------------ one step
 
+def join_new_claims(log: TableLog, raw: dict[str, DataFrame], step: int) -> DataFrame:
+    """The claim-policy rows that this step's claims and policies add to those joined before.
 
-def fact_claims(spark: SparkSession, claims_dir: str, policies_dir: str, store: str, checkpoint: str,
-                files_per_batch: int | None = None) -> None:
-    """The claim fact kept current: per-claim maxima of each batch folded into the stored fact."""
-    c = file_stream(spark, claims_dir, files_per_batch=files_per_batch)
-    p = file_stream(spark, policies_dir, files_per_batch=files_per_batch)
-    rows = claims.silver(c, p)
-
-    def fold(df):
-        return gold.fact_claims(df)
+    Claims and policy dates are kept in the log, so a policy finds its claims however late it
+    comes.  New claims meet all policies; earlier claims meet the new policies only, and
+    just the files that hold claims of those policies' hashes are read.
+    """
+    def bucket(column: str):
+        return F.pmod(F.xxhash64(column), F.lit(KEY_BUCKETS)).cast("int")
+
+    earlier = log.read("claim_rows", through=step - 1)
+    added = new_policies = None
+    if "policy" in raw:
+        new_policies = log.write("policy_rows", claims.policy_dates(raw["policy"]), step)
+    policies = log.read("policy_rows", through=step)
+    if "claims" in raw:
+        parsed = claims.parse(raw["claims"]).withColumn("bucket", bucket("policyid"))
+        own = log.write("claim_rows", parsed, step, ["bucket"]).drop("bucket")
+        # Without any policy yet, the join is with an empty table of the same columns.
+        known = policies if policies is not None else own.sparkSession.createDataFrame(
+            [], "policyid long, policy_bind_date date, policy_loaded timestamp")
+        added = claims.date_claims(own, known)
+    if earlier is not None and new_policies is not None:
+        met = [r.b for r in new_policies.select(bucket("policyid").alias("b")).distinct().collect()]
+        late = claims.date_claims(earlier.where(F.col("bucket").isin(met)).drop("bucket"), new_policies)
+        added = late if added is None else added.unionByName(late)
+    return added
+
+
+def refresh_step(log: TableLog, raw: dict[str, DataFrame], step: int, tables: Collection[str]) -> None:
+    """Add what new raw rows, by feed, bring to each of ``tables``.  Does not commit."""
+    def put(name: str, rows) -> DataFrame | None:
+        return log.write(name, rows(), step) if name in tables else None
+
+    for feed, rows in raw.items():
+        module = MODULES[feed]
+        put(f"{feed}_quarantine", lambda: module.quarantine_rows(rows))
+        put(f"dq_issues_{feed}", lambda: module.issues(rows))
+        if feed == "claims":
+            continue
+        clean = put(f"silver_{feed}", lambda: module.silver(rows))
+        clean = module.silver(rows) if clean is None else clean
+        if feed in DIMENSIONS:
+            put(f"dim_{feed}", lambda: DIMENSIONS[feed](clean))
+        else:
+            put("fact_sales", lambda: gold.fact_sales(clean))
+    if any(t in tables for t in CLAIM_TABLES) and ("claims" in raw or "policy" in raw):
+        joined = join_new_claims(log, raw, step)
+        if joined is None:  # policies before any claim
+            return
+        put("expectation_metrics_claims", lambda: expectation_counts(joined, claims.EXPECTATIONS))
+        clean = put("silver_claims", lambda: claims.silver_from_joined(joined))
+        clean = claims.silver_from_joined(joined) if clean is None else clean
+        put("fact_claims", lambda: gold.fact_claims(clean))
+
+
+def _finish(log: TableLog, step: int, tables: Collection[str]) -> None:
+    log.commit(step)
+    for name in tables:
+        log.compact(name, step, MERGES.get(name))
+    log.compact("claim_rows", step, partition_by=["bucket"])
+    log.compact("policy_rows", step)
+    log.compact("held_paths", step)
+
+
+# ------------------------------------------------------------------ refresh from raw tables
+
+def refresh_from_feeds(spark: SparkSession, folders: dict[str, str], root: str, checkpoint: str,
+                       tables: Collection[str], files_per_batch: int | None = None) -> TableLog:
+    """Bring ``tables`` under ``root`` up to date with the raw rows arriving in one folder per feed.
+
+    All feeds are one stream with one checkpoint, and each is read once per batch.
+    """
+    log = TableLog(spark, root)
+    streams = {feed: file_stream(spark, folder, files_per_batch=files_per_batch) for feed, folder in folders.items()}
+    tagged = None
+    for feed, stream in streams.items():
+        row = stream.select(*[(F.struct("*") if other == feed else F.lit(None).cast(source.schema)).alias(other)
+                              for other, source in streams.items()])
+        tagged = row if tagged is None else tagged.unionByName(row)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fold_into(spark, store, batch_id, fold(batch), fold)
-
-    run_available(foreach_batch(rows, handle), checkpoint, "fact_claims")
+        if log.is_committed(batch_id):
+            return
+        batch.persist()
+        try:
+            raw = {feed: batch.where(F.col(feed).isNotNull()).select(f"{feed}.*") for feed in streams}
+            refresh_step(log, raw, batch_id, tables)
+            _finish(log, batch_id, tables)
+        finally:
+            batch.unpersist()
 
+    run_available(foreach_batch(tagged, handle), checkpoint, "_".join(["refresh", *folders]))
+    return log
 
-def dimension(spark: SparkSession, entity: str, rows_dir: str, store: str, checkpoint: str,
-              files_per_batch: int | None = None) -> None:
-    """The customer, policy or car dimension kept current from a stream of the feed's raw rows."""
-    rows = MODULES[entity].silver(file_stream(spark, rows_dir, files_per_batch=files_per_batch))
-    fold = DIMENSIONS[entity]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fold_into(spark, store, batch_id, fold(batch), fold)
+# ------------------------------------------------------------------ refresh from landing files
 
-    run_available(foreach_batch(rows, handle), checkpoint, f"dim_{entity}")
+WAREHOUSE_TABLES = (*[f"silver_{f}" for f in MODULES], *[f"{f}_quarantine" for f in MODULES],
+                    *[f"dq_issues_{f}" for f in MODULES], *[f"dim_{f}" for f in DIMENSIONS], "fact_claims", "fact_sales")
 
 
-def read_folded(spark: SparkSession, store: str) -> DataFrame | None:
-    return read_latest(spark, store)
+def start_warehouse(log: TableLog, bronze: dict[str, DataFrame]) -> None:
+    """Step 0 of a warehouse: all tables over the raw rows that exist before any landing file."""
+    if log.is_committed(0):
+        return
+    paths = None
+    for rows in bronze.values():
+        own = rows.select("file_path").distinct()
+        paths = own if paths is None else paths.union(own)
+    log.write("held_paths", paths, 0)
+    refresh_step(log, bronze, 0, WAREHOUSE_TABLES)
+    log.commit(0)
 
 
-def fact_sales(spark: SparkSession, sales_dir: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> None:
-    """The sales fact from a stream of raw sales; repeats across all waves removed (stateful).
+def refresh_warehouse(log: TableLog, landing_dir: str, checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Load the landing files that arrived and bring every table of the warehouse up to date with them.
 
-    Every fact row ever written is remembered, so a repeat arriving at any later time is
-    dropped; the state grows with the distinct facts.
+    Each micro-batch appears in the raw, clean, quarantine, issue, dimension and fact tables
+    together.  A path that the warehouse holds is not loaded again.  The KPI and anomaly
+    score tables are refreshed once, after all files.
     """
-    silver = sales.silver(file_stream(spark, sales_dir, files_per_batch=files_per_batch))
-    keys = list(gold.FACT_SALE_COLUMNS)
-    unique = gold.sale_facts(silver).dropDuplicates(keys)
-    stamped = unique.withColumn("dw_insert_timestamp", F.current_timestamp())
-    run_available(stamped.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint,
-                  "fact_sales")
-
-
-# -------------------------------------------------------------- audits
-
-def feed_audit(spark: SparkSession, entity: str, bronze_dir: str, out_root: str, checkpoint: str,
-               files_per_batch: int | None = None, with_silver: bool = True) -> None:
-    """Clean, quarantine and issue tables of one feed from one read of each micro-batch."""
-    mod = MODULES[entity]
-    stream = file_stream(spark, bronze_dir, files_per_batch=files_per_batch)
+    spark = log.spark
+    before = log.last_step()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if with_silver and entity != "claims":
-                write_batch(mod.silver(batch), storage.join(out_root, "silver", entity), batch_id)
-            write_batch(mod.quarantine_rows(batch), storage.join(out_root, "quarantine", entity), batch_id)
-            write_batch(mod.issues(batch), storage.join(out_root, "issues", entity), batch_id)
-        finally:
-            batch.unpersist()
+        step = batch_id + 1
+        if log.is_committed(step):
+            return
+        # Of the known paths, only those delivered again matter: never more than the batch's files.
+        again = (log.read("held_paths", through=step - 1).join(batch.select("file_path"), "file_path", "left_semi")
+                 .distinct())
+        files = batch.join(again, "file_path", "left_anti")
+        raw = {feed: log.write(BRONZE[feed], ingest_feed(files, feed), step) for feed in MODULES}
+        log.write("held_paths", files.select("file_path").distinct(), step)
+        refresh_step(log, raw, step, WAREHOUSE_TABLES)
+        _finish(log, step, WAREHOUSE_TABLES)
 
-    run_available(foreach_batch(stream, handle), checkpoint, f"audit_{entity}")
+    stream = file_stream(spark, landing_dir, files_per_batch=files_per_batch)
+    run_available(foreach_batch(stream, handle), checkpoint, "refresh_warehouse")
+    if log.last_step() > before or not reports(log).exists("gold", "business_kpis"):
+        refresh_reports(log)
 
 
-def read_audit(spark: SparkSession, out_root: str, kind: str, entity: str) -> DataFrame | None:
-    return _drop_batch(read_batches(spark, storage.join(out_root, kind, entity)))
+def reports(log: TableLog) -> Warehouse:
+    """Where the warehouse keeps its KPI and anomaly score tables."""
+    return Warehouse(log.spark, storage.join(log.root, "reports"))
 
 
-def claim_metrics(spark: SparkSession, claims_dir: str, policies_dir: str, sink: str, checkpoint: str,
-                  files_per_batch: int | None = None) -> None:
-    """Claim expectation failures counted per wave of the joined claim stream."""
-    c = file_stream(spark, claims_dir, files_per_batch=files_per_batch)
-    p = file_stream(spark, policies_dir, files_per_batch=files_per_batch)
-    rows = claims.joined(c, p)
+def refresh_reports(log: TableLog) -> None:
+    """Store the KPIs and anomaly scores of the tables as they stand."""
+    dims = [read_table(log, name) for name in ("dim_policy", "fact_claims", "dim_customers")]
+    reports(log).save("gold", "business_kpis", kpis.business_kpis(*dims))
+    reports(log).save("scores", "claim_anomaly_scores", anomaly.scores(read_table(log, "silver_claims")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(expectation_counts(batch, claims.EXPECTATIONS), sink, batch_id)
 
-    run_available(foreach_batch(rows, handle), checkpoint, "claim_metrics")
+def combined_issues(log: TableLog, through: int | None = None) -> DataFrame:
+    """The issue logs of all feeds as one table."""
+    logs = [read_table(log, f"dq_issues_{feed}", through) for feed in MODULES]
+    return combine_issues([rows for rows in logs if rows is not None])
+
 
+def warehouse_counts(log: TableLog, bronze: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rows_before, rows_after): rows of each table over the first raw rows, and now."""
+    def count(rows: DataFrame | None) -> int:
+        return 0 if rows is None else rows.count()
 
-def metric_totals(per_wave: DataFrame) -> DataFrame:
-    """Totals over all waves of per-wave expectation counts."""
-    totals = (per_wave.groupBy("rule_name", "action")
-              .agg(F.sum("rows_checked").alias("rows_checked"), F.sum("failing_rows").alias("failing_rows")))
-    return with_failing_pct(totals)
+    found = []
+    for feed, name in BRONZE.items():
+        held = bronze[feed].count()
+        found.append((name, held, held + count(log.read(name))))
+    found.append(("dq_issues_combined", combined_issues(log, 0).count(), combined_issues(log).count()))
+    for name in WAREHOUSE_TABLES:
+        if not name.startswith("dq_issues_"):
+            found.append((name, count(read_table(log, name, 0)), count(read_table(log, name))))
+    return log.spark.createDataFrame(found, "table_name string, rows_before long, rows_after long")

@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: sources, idempotent batch sinks and folded tables."""
+"""Shared pieces of the streaming jobs: sources, runs and idempotent batch sinks."""
 
 from __future__ import annotations
 
@@ -61,41 +61,3 @@ def other_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
 def foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None]):
     """A writer that calls ``handler(batch_df, batch_id)`` for each micro-batch."""
     return stream.writeStream.foreachBatch(handler)
-
-
-def version_path(path: str, batch_id: int) -> str:
-    return storage.join(path, "versions", f"{batch_id:012d}")
-
-
-def _complete_versions(spark: SparkSession, path: str) -> list[str]:
-    root = storage.join(path, "versions")
-    return [v for v in storage.list_names(spark, root) if storage.exists(spark, storage.join(root, v, "_SUCCESS"))]
-
-
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest complete version folder of a folded table."""
-    done = _complete_versions(spark, path)
-    return storage.join(path, "versions", done[-1]) if done else None
-
-
-def previous_version(spark: SparkSession, path: str, batch_id: int) -> str | None:
-    """The newest complete version older than ``batch_id``."""
-    done = [v for v in _complete_versions(spark, path) if int(v) < batch_id]
-    return storage.join(path, "versions", done[-1]) if done else None
-
-
-def fold_into(spark: SparkSession, path: str, batch_id: int, batch_part: DataFrame,
-              fold: Callable[[DataFrame], DataFrame]) -> None:
-    """Write version ``batch_id`` = fold(previous version plus this batch's part).
-
-    ``fold`` must be associative and idempotent (e.g. a per-key maximum), so folding
-    a replayed batch again gives the same version.
-    """
-    prev = previous_version(spark, path, batch_id)
-    combined = batch_part if prev is None else spark.read.parquet(prev).unionByName(batch_part)
-    fold(combined).write.mode("overwrite").parquet(version_path(path, batch_id))
-
-
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    v = latest_version(spark, path)
-    return None if v is None else spark.read.parquet(v)
