@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from harborline.plans import claims, customers, gold, rag
+from harborline.plans import anomaly, claims, customers, gold, monitoring, rag
 from harborline.sources.landing import infer_column_types, ingest_feed
 from tests.conftest import data_dir
 
@@ -80,3 +80,45 @@ def test_large_premiums_read_as_plain_numbers(spark):
     policy = raw(spark, "bronze_policies", [{"policy_number": 7, "policy_annual_premium": 12345678.5}])
     (row,) = rag.policy_documents(policy).select(F.col("text")).collect()
     assert "- Annual Premium: 12345678.5\n" in row.text
+
+
+def test_region_spellings(spark):
+    spellings = {"E": "East", " east ": "East", "w": "West", "WEST": "West", "S": "South", "c": "Central", "Central": "Central",
+                 "n ": "North", "Centrl": "Centrl", "": ""}
+    rows = spark.createDataFrame([(s, None) for s in spellings for _ in range(2)] + [(None, "e"), (None, None)],
+                                 "Region string, Reg string")
+    got = {r.raw_region: (r.standard_region, r.accepted, r.rows) for r in monitoring.region_code_map(rows).collect()}
+    served = ("East", "West", "South", "Central")
+    assert got == {s: (name, name in served, 2) for s, name in spellings.items()} | {"e": ("East", True, 1)}
+
+
+def test_anomaly_scores_bands_and_picks(spark):
+    limits = {"injury_p95": 30_000.0, "vehicle_p95": 5_000.0, "property_p95": 9_000.0}
+    day = dt.date(2026, 1, 1)
+    # claim id; injury, vehicle and property amounts; severity; injured people; days until logged
+    claims_made_up = [
+        (1, 30_001.0, 5_001.0, 9_001.0, "Minor Damage", 0, 11),   # every rule
+        (2, 30_000.0, 5_000.0, 9_000.0, "Major Damage", 1, 10),   # none: no limit is passed
+        (3, None, 6_000.0, None, "Major Damage", None, 11),       # vehicle and delay
+        (4, 20_001.0, None, 1.0, "Trivial Damage", 2, 0),         # severity
+        (5, 40_000.0, 9_000.0, 1.0, "Minor Damage", 3, 0),        # injury, vehicle and severity
+        (6, 15_001.0, 0.0, 0.0, "Total Loss", 0, 3),              # nobody injured
+    ]
+    silver = spark.createDataFrame(
+        [(i, inj, veh, prop, sev, hurt, day, day + dt.timedelta(days=late), "Parked Car")
+         for i, inj, veh, prop, sev, hurt, late in claims_made_up],
+        "claimid long, injury_amount double, vehicle_damage_amount double, property_damage_amount double, "
+        "incident_severity string, bodily_injuries int, incident_date date, claim_logged_on date, incident_type string")
+    scored = anomaly.score(silver, limits)
+    got = {r.claimid: (r.claim_amount, r.anomaly_score, r.priority, r.triggered_rules) for r in scored.collect()}
+    assert got == {
+        1: (44_003.0, 105, "HIGH", ["High Injury Outlier", "High Vehicle Damage", "High Property Damage",
+                                    "Severity Mismatch", "Zero Injury Conflict", "Delay Conflict"]),
+        3: (6_000.0, 35, "MEDIUM", ["High Vehicle Damage", "Delay Conflict"]),
+        4: (20_002.0, 15, "LOW", ["Severity Mismatch"]),
+        5: (49_001.0, 60, "HIGH", ["High Injury Outlier", "High Vehicle Damage", "Severity Mismatch"]),
+        6: (15_001.0, 15, "LOW", ["Zero Injury Conflict"])}
+    picks = [(r.claimid, r.priority, r.pick_rank) for r in anomaly.priority_quota(scored).collect()]
+    assert sorted(picks) == [(1, "HIGH", 1), (3, "MEDIUM", 1), (4, "LOW", 1), (5, "HIGH", 2)]
+    fired = {r.label: (r.weight, r.rows_fired, r.high_rows) for r in anomaly.rule_counts(scored).collect()}
+    assert fired["High Vehicle Damage"] == (20, 3, 2) and fired["Delay Conflict"] == (15, 2, 1)
