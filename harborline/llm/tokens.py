@@ -20,6 +20,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A space before white space or at the end: such texts are not cut into words.
 _LOOSE_SPACE = r" [\t-\r\x{85}\p{Z}]| \z"
 
+#: Names in a text that stand for one id of their own.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 #: Characters whose words are encoded together.
 SLICE_CHARS = 8_000_000
 
@@ -30,20 +33,21 @@ def default_vocabulary() -> str:
 
 
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; names of special tokens are ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, and names of special tokens to their own."""
 
     def __init__(self, vocabulary: str):
         import tiktoken
 
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                           special_tokens=SPECIAL_TOKENS)
         self._token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
             self._token_bytes[rank] = len(token)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.array(self._encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
     def _by_words(self, texts: pa.Array) -> list[bytes]:
         words = pc.split_pattern(texts, " ")
@@ -57,7 +61,7 @@ class WordEncoder:
         if not len(coded):
             return [self._whole(w) for w in firsts]
         distinct = coded.dictionary
-        ids = self._encoding.encode_to_numpy(" " + " ".join(distinct.to_pylist())).astype("<u4", copy=False)
+        ids = self._encoding.encode_to_numpy(" " + " ".join(distinct.to_pylist()), disallowed_special=()).astype("<u4", copy=False)
         word_ends = np.cumsum(pc.binary_length(distinct).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends) + 1
         starts = np.concatenate(([0], ends[:-1]))
@@ -77,6 +81,8 @@ class WordEncoder:
             if chars >= SLICE_CHARS or i + 1 == len(texts):
                 part = pa.array(texts[start:i + 1], type=pa.large_string())
                 loose = pc.match_substring_regex(part, _LOOSE_SPACE).to_numpy(zero_copy_only=False)
+                for name in SPECIAL_TOKENS:
+                    loose = loose | pc.match_substring(part, name).to_numpy(zero_copy_only=False)
                 for j in np.flatnonzero(loose):
                     out[start + j] = self._whole(texts[start + j])
                 tidy = np.flatnonzero(~loose)

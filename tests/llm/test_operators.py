@@ -29,9 +29,7 @@ def corpus(spark, rows, schema="doc_id long, text string"):
 def tokenizer():
     from tokenizers import Tokenizer
 
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def real_texts(count=150):
@@ -297,7 +295,7 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert all(got[i] == i - i % 3 for i in range(120))
     assert (got[500], got[501], got[502], got[503], got[None]) == (500, 500, 502, 503, None)
     kept = neardup.keep_one_of_each(corpus(spark, rows).withColumn("class_id", F.lit(1)))
-    assert kept.columns == ["doc_id", "text", "class_id"] and kept.count() == 40 + 4
+    assert kept.columns == ["doc_id", "text", "class_id"] and kept.count() == 40 + 3
     assert neardup.group_near_duplicates(corpus(spark, [])).count() == 0
 
 
@@ -337,3 +335,10 @@ def test_url_parts_rules_and_terms(spark):
     pages_ = spark.createDataFrame([(i, r[0], "old") for i, r in enumerate(rows)], "page_id long, url string, verdict string")
     got = urls.filter_urls(pages_, queries.URL_RULES).orderBy("page_id").collect()
     assert [(r.url, r.host, r.path, r.rule, r.verdict) for r in got] == rows
+
+
+def test_names_of_special_tokens_get_their_own_id():
+    texts = ["<|endoftext|>", "a <|endoftext|> b", "two  <|endoftext|><|endoftext|>\n", "plain text <|endoftex", "x<|endoftext|> "]
+    encoder = tokens.WordEncoder(tokens.default_vocabulary())
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [
+        tokenizer().encode(t, add_special_tokens=False).ids for t in texts]
