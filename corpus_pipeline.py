@@ -13,29 +13,47 @@ from harborline.plans.feeds import read_table
 from harborline.session import materialize
 
 
-def _columns(docs: DataFrame) -> list[str]:
-    return [f"`{c}`" for c in docs.columns]
+#: The columns of a document but its text, kept apart while a stage adds columns of its own.
+KEPT = "__document"
+
+
+def _apart(docs: DataFrame, *needed: str) -> DataFrame:
+    others = [f"`{c}`" for c in docs.columns if c != "text"]
+    return docs.select("text", *needed, F.struct(*others).alias(KEPT))
+
+
+def _restored(judged: DataFrame, docs: DataFrame) -> DataFrame:
+    return judged.select(*[F.col("text") if c == "text" else F.col(KEPT)[c].alias(c) for c in docs.columns])
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    judged = rules.judge_documents(docs, read_table(spark, sf_dir, "labels"))
-    return judged.where("kept").select(*_columns(docs))
+    """Documents that the quality rules keep, with all their columns, whatever these are called.
+
+    Null and empty texts are rejected, repeated rows judged alike.
+    """
+    judged = rules.judge_documents(_apart(docs, "doc_id", "lang"), read_table(spark, sf_dir, "labels"))
+    return _restored(judged.where("kept"), docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts, with all their columns, whatever these are called.
+
+    Repeated rows are judged alike; without labels every document is accepted.
+    """
     model = classifier.train_classifier(docs, read_table(spark, sf_dir, "labels"))
-    return classifier.score_documents(docs, model).where(F.col("predicted") == 1).select(*_columns(docs))
+    return _restored(classifier.score_documents(_apart(docs), model).where(F.col("predicted") == 1), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One row of each group of near copies, also of rows that are equal in every column or have no id."""
     return neardup.keep_one_of_each(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of 2048 tokens: the pieces of documents with their token ids."""
+    """Training sequences of 2048 tokens: the pieces of documents with their token ids.
+
+    A null text counts as empty, repeated rows are packed each, and other columns are left out.
+    """
     return packing.pack_documents(docs.select("doc_id", "text"))
 
 
