@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborline.operators.quality import (
-    cap_rows, combine_issues, drop_and_count, duplicate_key_rows, metrics_from_observation,
+    cap_rows, combine_issues, drop_and_count, duplicate_key_rows, keep_issue_ids, metrics_from_observation,
 )
 from harborline.operators.generate import TemplateModel, extract_reply_text as reply_text_of
 from harborline.operators.retrieval import knn_search as exact_knn
@@ -197,9 +197,10 @@ def _all_issue_logs(spark, folder):
 
 
 def dq_issues_combined(spark, folder):
-    """The five issue logs in one table; stored so issue ids stay fixed for later reports."""
+    """The five issue logs in one table; an issue that was logged before keeps its id."""
     wh = _start(spark, folder)
-    return wh.save("issues", "combined", combine_issues(_all_issue_logs(spark, folder)))
+    logged = wh.read("issues", "combined") if wh.exists("issues", "combined") else None
+    return wh.save("issues", "combined", keep_issue_ids(combine_issues(_all_issue_logs(spark, folder)), logged))
 
 
 def dq_issues_capped(spark, folder):
@@ -547,23 +548,15 @@ def extract_reply_text(spark, folder):
     return reply_text_of(replies.select("reply_id", "raw_reply"), "raw_reply").select("reply_id", "reply_text")
 
 
-def _stored_issues(spark, folder):
-    """The combined issue log as last stored, so that reports share its ids; built if there is none."""
-    wh = _start(spark, folder)
-    if wh.exists("issues", "combined"):
-        return wh.read("issues", "combined")
-    return wh.save("issues", "combined", combine_issues(_all_issue_logs(spark, folder)))
-
-
 def dq_issue_prompts(spark, folder):
     """The explanation prompt of every logged issue, never NULL."""
-    return reports.dq_issue_prompts(_stored_issues(spark, folder))
+    return reports.dq_issue_prompts(dq_issues_combined(spark, folder))
 
 
 def dq_explanation_report(spark, folder, client=None):
     """A plain-language explanation per logged issue from the caller's model."""
     wh = _start(spark, folder)
-    out = reports.dq_explanations(_stored_issues(spark, folder), client or TemplateModel(),
+    out = reports.dq_explanations(dq_issues_combined(spark, folder), client or TemplateModel(),
                                   _replies(spark, "dq_explanations"))
     return wh.save("reports", "dq_explanation_report", out)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -270,3 +270,22 @@ def duplicate_key_rows(df: DataFrame, keys: Sequence[str], count_name: str = "n_
         present = present.filter(F.col(k).isNotNull())
     counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) >= 2)
     return skew_safe_join(present, counts, list(keys), how="inner")
+
+
+def keep_issue_ids(issues: DataFrame, logged: DataFrame | None) -> DataFrame:
+    """``issues`` with the ids under which ``logged`` holds the same issues already; new ones keep their own.
+
+    Equal issues are matched by number, so none is lost or named twice.
+    """
+    if logged is None:
+        return issues
+    content = [f"`{c}`" for c in issues.columns if c != "issue_id"]
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("__content", F.md5(F.to_json(F.struct(*content))))
+        return keyed.withColumn("__number", F.row_number().over(Window.partitionBy("__content").orderBy("issue_id")))
+
+    known = numbered(logged).select("__content", "__number", F.col("issue_id").alias("__known"))
+    return numbered(issues).join(known, ["__content", "__number"], "left").select(
+        *[F.coalesce("__known", "issue_id").alias("issue_id") if c == "issue_id" else F.col(f"`{c}`")
+          for c in issues.columns])

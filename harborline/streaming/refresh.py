@@ -17,6 +17,7 @@ from harborline import storage
 from harborline.operators.quality import combine_issues, expectation_counts, with_failing_pct
 from harborline.plans import anomaly, cars, claims, customers, gold, kpis, policy, sales
 from harborline.plans.feeds import BRONZE
+from harborline.plans.reports import dq_explanations
 from harborline.sources.landing import ingest_feed
 from harborline.streaming.runtime import (
     BATCH, file_stream, foreach_batch, other_batches, read_batches, run_available, write_batch,
@@ -242,9 +243,9 @@ def refresh_reports(log: TableLog) -> None:
     reports(log).save("scores", "claim_anomaly_scores", anomaly.scores(read_table(log, "silver_claims")))
 
 
-def combined_issues(log: TableLog, through: int | None = None) -> DataFrame:
+def combined_issues(log: TableLog, through: int | None = None, since: int = 0) -> DataFrame:
     """The issue logs of all feeds as one table."""
-    logs = [read_table(log, f"dq_issues_{feed}", through) for feed in MODULES]
+    logs = [log.read(f"dq_issues_{feed}", None, through, since) for feed in MODULES]
     return combine_issues([rows for rows in logs if rows is not None])
 
 
@@ -262,3 +263,19 @@ def warehouse_counts(log: TableLog, bronze: dict[str, DataFrame]) -> DataFrame:
         if not name.startswith("dq_issues_"):
             found.append((name, count(read_table(log, name, 0)), count(read_table(log, name))))
     return log.spark.createDataFrame(found, "table_name string, rows_before long, rows_after long")
+
+
+def explain_new_issues(log: TableLog, client) -> TableLog:
+    """Explain each issue of ``log`` once, in the step after it was first logged; return the log of explanations.
+
+    Steps that are explained are never sent to the model again.  If a run stops inside a
+    step, the next one finds the replies that were stored already.
+    """
+    explained = TableLog(log.spark, storage.join(log.root, "explanations"))
+    for step in range(explained.last_step() + 1, log.last_step() + 1):
+        issues = combined_issues(log, step, step)
+        replies = storage.join(explained.root, "replies", str(step))
+        explained.write("dq_explanations", dq_explanations(issues, client, replies), step)
+        explained.commit(step)
+        explained.compact("dq_explanations", step)
+    return explained

@@ -82,12 +82,14 @@ class TableLog:
                     break
         return parts
 
-    def read(self, table: str, merge: Merge | None = None, through: int | None = None) -> DataFrame | None:
-        """The rows of all committed steps (up to ``through``, which may be an open one), or None without any.
+    def read(self, table: str, merge: Merge | None = None, through: int | None = None,
+             since: int = 0) -> DataFrame | None:
+        """The rows of the committed steps from ``since`` on, or None without any.
 
+        ``through`` is the last step to read and may be an open one.
         Columns that came later are NULL in older rows.  ``merge`` combines partial results.
         """
-        parts = self._parts(table, 0, self.last_step() if through is None else through)
+        parts = self._parts(table, since, self.last_step() if through is None else through)
         if not parts:
             return None
         rows = self._load(table, parts)

@@ -85,3 +85,37 @@ def test_repeated_sales_across_steps_count_once(spark, tmp_path):
         log = refresh.refresh_from_feeds(spark, {"sales": str(tmp_path / "in")}, str(tmp_path / "out"),
                                          str(tmp_path / "checkpoint"), ["fact_sales"])
     assert rows_of(refresh.read_table(log, "fact_sales")) == rows_of(gold.fact_sales(sales.silver(raw)))
+
+
+class CountingModel:
+    """Made-up replies; every call leaves a file, so that calls in worker processes count too."""
+
+    name = "counting"
+
+    def __init__(self, folder):
+        self.folder = str(folder)
+
+    def complete(self, prompt, system=None, max_tokens=None, temperature=None):
+        import os
+        import uuid
+
+        open(os.path.join(self.folder, uuid.uuid4().hex), "w").close()
+        return "Explained."
+
+
+def test_each_issue_is_explained_once(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    raw = spark.read.parquet(f"{data_dir('odd')}/bronze_cars.parquet")
+    seen = {}
+    for _ in range(2):
+        deliver(raw, str(tmp_path / "in"))
+        for _ in range(2):  # the second run finds nothing new
+            log = refresh.refresh_from_feeds(spark, {"cars": str(tmp_path / "in")}, str(tmp_path / "out"),
+                                             str(tmp_path / "checkpoint"), ["dq_issues_cars"])
+            rows = {r.issue_id: r for r in refresh.explain_new_issues(log, CountingModel(calls)).read(
+                "dq_explanations").collect()}
+            assert set(rows) == {r.issue_id for r in refresh.combined_issues(log).collect()}
+            assert all(rows[i] == r for i, r in seen.items())
+            seen = rows
+    assert len(seen) > 0 and {r.generation_status for r in seen.values()} == {"Success"}
