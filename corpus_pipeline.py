@@ -13,17 +13,14 @@ from harborline.plans.feeds import read_table
 from harborline.session import materialize
 
 
-#: The columns of a document but its text, kept apart while a stage adds columns of its own.
-KEPT = "__document"
-
-
 def _apart(docs: DataFrame, *needed: str) -> DataFrame:
-    others = [f"`{c}`" for c in docs.columns if c != "text"]
-    return docs.select("text", *needed, F.struct(*others).alias(KEPT))
+    """The text and ``needed``, and all other columns under private names while a stage adds columns of its own."""
+    others = [F.col(f"`{c}`").alias(f"__kept{i}") for i, c in enumerate(docs.columns) if c != "text"]
+    return docs.select("text", *needed, *others)
 
 
 def _restored(judged: DataFrame, docs: DataFrame) -> DataFrame:
-    return judged.select(*[F.col("text") if c == "text" else F.col(KEPT)[c].alias(c) for c in docs.columns])
+    return judged.select(*[F.col("text" if c == "text" else f"__kept{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
