@@ -1,10 +1,13 @@
-"""Encode and decode texts with the pieces of a SentencePiece BPE vocabulary.
+"""Encode and decode texts with the pieces of a SentencePiece vocabulary.
 
 An Aho-Corasick automaton over all pieces reads a word once.  At each position its output
 links list the pieces that end there; each extends the best path up to its own start, and
-the best score at the position is kept.  A path counts only if the vocabulary's merges
-would leave the joint between its last two pieces alone, which makes the surviving path
-the same segmentation that merging pair by pair gives.
+the best score at the position is kept.
+
+In a unigram vocabulary the scores are log-probabilities, and the path of the highest sum
+is the segmentation.  In a BPE vocabulary they rank merges.  There a path counts only if the
+merges would leave the joint between its last two pieces alone, which makes the surviving
+path the same segmentation that merging pair by pair gives.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import os
 import re
 import string
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -24,11 +28,16 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from harborline.llm.arrow import add_columns
 
 SPACE = "▁"
-#: Words remembered by one worker; the older half goes when they are more (about 80 MB).
-REMEMBERED_WORDS = 400_000
+#: Bytes of words and their ids remembered by one worker; the older half goes when they are more.
+REMEMBERED_BYTES = 80_000_000
+#: What a remembered word takes beside its characters and ids, about.
+ENTRY_BYTES = 160
 #: Joints between pieces remembered by one worker.
 REMEMBERED_JOINTS = 1_000_000
 
+#: How far an unknown character scores below the worst piece of a unigram vocabulary.
+UNKNOWN_PENALTY = 10.0
+
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _MARKS = "\n" + re.escape(string.punctuation)
 _WORDS = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]*)")
@@ -43,16 +52,26 @@ def default_model() -> str:
 
 
 class PieceCodec:
-    """Segments words and joins pieces; the model file is read for its vocabulary only."""
+    """Segments words and joins pieces; the model file is read for its vocabulary and its text clean-up only."""
 
-    def __init__(self, model: str, remembered: int = REMEMBERED_WORDS):
+    def __init__(self, model: str, remembered: int = REMEMBERED_BYTES):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
         vocabulary = SentencePieceProcessor(model_file=model)
+        settings = ModelProto.FromString(vocabulary.serialized_model_proto())
+        kinds = {TrainerSpec.UNIGRAM: self._best_path, TrainerSpec.BPE: self._merge_path}
+        cleaned = settings.normalizer_spec
+        if settings.trainer_spec.model_type not in kinds or not cleaned.add_dummy_prefix:
+            raise ValueError(f"{model} is neither a unigram nor a BPE vocabulary that starts texts with a space")
+        #: Ids of a part of a word, by the kind of vocabulary.
+        self._ids_of = kinds[settings.trainer_spec.model_type]
+        self._clean = vocabulary.normalize if cleaned.precompiled_charsmap or cleaned.remove_extra_whitespaces else None
+        self._unknown = vocabulary.unk_id()
         self._scores: dict[str, float] = {}
         self._pieces: list[str] = []
-        self._bytes = [vocabulary.unk_id()] * 256
+        self._bytes = [self._unknown] * 256
         self._spelled: list[bytes] = []
         self._automaton = ahocorasick.Automaton()
         for i in range(vocabulary.get_piece_size()):
@@ -69,12 +88,17 @@ class PieceCodec:
                 self._scores[piece] = vocabulary.get_score(i)
                 self._automaton.add_word(piece, (i, len(piece), self._scores[piece]))
         self._automaton.make_automaton()
+        self._spells_bytes = any(map(vocabulary.is_byte, range(len(self._pieces))))
+        self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
+        #: Whether some piece goes on after a space, so that texts can't be cut into words.
+        self._crosses_words = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._scores)
         #: Pairs of punctuation and another character that some piece holds; words with one are not cut.
         self._mixed = re.compile("|".join(sorted({re.escape(pair) for piece in self._scores
                                                   for pair in _MIXED.findall(piece)})) or r"(?!)")
         #: Whether a joint stays, by the left piece times the number of pieces plus the right one.
         self._joints: dict[int, bool] = {}
         self._remembered = remembered
+        self._held = 0
         self._known: dict[str, bytes] = {}
         self._known_before: dict[str, bytes] = {}
         first = [spelled[1:] if spelled.startswith(b" ") else spelled for spelled in self._spelled]
@@ -122,17 +146,57 @@ class PieceCodec:
             length = start_of[length]
         return ids[::-1]
 
-    def _part(self, part: str) -> bytes:
-        """Ids of a part of a word; characters without a piece are spelled in bytes."""
+    def _spelled_out(self, char: str) -> list[int]:
+        """Ids of a character without a piece: its bytes, or one unknown piece if the vocabulary has none for them."""
+        return [self._bytes[b] for b in char.encode(errors="replace")] if self._spells_bytes else [self._unknown]
+
+    def _merge_path(self, part: str) -> list[int]:
+        """Piece ids that merging gives; characters without a piece are spelled out."""
         ids = self._segment(part)
         if ids is None:
             ids, run = [], 0
             for i, char in enumerate(part):
                 if char not in self._scores:
-                    ids += self._segment(part[run:i]) + [self._bytes[b] for b in char.encode(errors="replace")]
+                    ids += self._segment(part[run:i]) + self._spelled_out(char)
                     run = i + 1
             ids += self._segment(part[run:])
-        return array("i", ids).tobytes()
+        return ids
+
+    def _best_path(self, part: str) -> list[int]:
+        """Piece ids with the highest sum of scores; of equal sums, the one with the longer last piece."""
+        length = len(part)
+        best = [0.0] + [-np.inf] * length
+        last = [self._unknown] * (length + 1)
+        start_of = [0] * (length + 1)
+        settled = 0
+
+        def settle(position: int) -> None:
+            """Let an unknown character end at each place up to ``position``, where this is better."""
+            nonlocal settled
+            while settled < position:
+                settled += 1
+                if (total := best[settled - 1] + self._unknown_score) > best[settled]:
+                    best[settled], last[settled], start_of[settled] = total, self._unknown, settled - 1
+
+        for at, (piece, size, score) in self._automaton.iter(part):  # at each place, longer pieces come first
+            settle(at)
+            start = at + 1 - size
+            if (total := best[start] + score) > best[at + 1]:
+                best[at + 1], last[at + 1], start_of[at + 1] = total, piece, start
+        settle(length)
+        steps = []
+        while length:
+            start = start_of[length]
+            steps.append(self._spelled_out(part[start]) if last[length] == self._unknown else [last[length]])
+            length = start
+        return [piece for step in reversed(steps) for piece in step]
+
+    def _part(self, part: str) -> bytes:
+        return array("i", self._ids_of(part)).tobytes()
+
+    def _remember(self, key: str, ids: bytes) -> None:
+        self._known[key] = ids
+        self._held += ENTRY_BYTES + len(ids) + len(key) * (1 if key.isascii() else 4)
 
     def word(self, word: str) -> bytes:
         """Ids (32-bit) of one word with its leading space, which is cut at punctuation where no piece crosses."""
@@ -144,25 +208,43 @@ class PieceCodec:
 
     def _recalled(self, key: str, part: str) -> bytes:
         """Ids of a part of a word, remembered under ``key``."""
-        ids = self._known.get(key) or self._known_before.get(key) or self._part(part)
-        self._known[key] = ids
+        ids = self._known.get(key)
+        if ids is None:
+            ids = self._known_before.get(key) or self._part(part)
+            self._remember(key, ids)
         return ids
 
+    def _words(self, text: str) -> list[str]:
+        """The words of a text without their leading space; of a run of spaces, the others belong to the word after it."""
+        if self._clean:
+            return _WORDS.findall(self._clean(text))
+        words = text.split(" ")
+        return _WORDS.findall(SPACE + text.replace(" ", SPACE)) if "" in words or SPACE in text else words
+
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, dtype=np.int32)
-        words = text.split(" ")
-        if "" in words or SPACE in text:  # a run of spaces belongs to the word after it
-            words = _WORDS.findall(SPACE + text.replace(" ", SPACE))
-        new = set(words).difference(self._known)
-        if 2 * (len(self._known) + len(new)) > self._remembered:  # words still in use are taken over one by one
-            self._known, self._known_before = {}, self._known
-            new = set(words)
+        if self._crosses_words:
+            whole = self._clean(text) if self._clean else SPACE + text.replace(" ", SPACE)
+            return self._joined([self._part(whole)])
+        words = self._words(text)
+        if 2 * self._held > self._remembered:  # words still in use are taken over one by one
+            # One very long text may hold more than all that is to be remembered.
+            self._known_before = self._known if self._held <= self._remembered else {}
+            self._known, self._held = {}, 0
         known, before = self._known, self._known_before
-        for word in new:
+        for word in set(words).difference(known):
             if word not in known:  # it may have come up as a part of another
-                known[word] = before.get(word) or self.word(SPACE + word)
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.int32)
+                self._remember(word, before.get(word) or self.word(SPACE + word))
+        return self._joined(map(known.__getitem__, words))
+
+    def _joined(self, parts: Iterable[bytes]) -> np.ndarray:
+        """All ids in a row; without pieces for bytes, a run of unknown characters is one unknown piece."""
+        ids = np.frombuffer(b"".join(parts), dtype=np.int32)
+        if self._spells_bytes or len(ids) < 2:
+            return ids
+        again = (ids[1:] == self._unknown) & (ids[:-1] == self._unknown)
+        return ids[np.concatenate(([True], ~again))]
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
         """The text that each list of ids spells; invalid bytes are replaced, null stays null."""
