@@ -20,7 +20,7 @@ from harborline.operators.quality import (
     cap_rows, combine_issues, drop_and_count, duplicate_key_rows, keep_issue_ids, metrics_from_observation,
 )
 from harborline.operators.generate import TemplateModel, extract_reply_text as reply_text_of
-from harborline.operators.retrieval import knn_search as exact_knn
+from harborline.operators.nearest import knn_search as exact_knn
 from harborline.operators.retrieval import chunk_words, most_common_length
 from harborline.operators.retrieval import retrieval_confidence as confidence_of
 from harborline.plans import (

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harborline.functions.columns import plain_number_text
+from harborline.operators.nearest import knn_search
 from harborline.operators.retrieval import (
-    HashedTermEncoder, assemble_answers, chunk_words, embed_text, knn_search, with_hashed_vector,
+    HashedTermEncoder, assemble_answers, chunk_words, embed_text, with_hashed_vector,
 )
 
 CHUNK_WORDS = 200

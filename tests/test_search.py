@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from harborline import jobs
-from harborline.operators.retrieval import chunk_words, knn_search
+from harborline.operators.nearest import build_index, cells_to_search, knn_search
+from harborline.operators.retrieval import chunk_words
 from tests.conftest import data_dir
 
 
@@ -46,6 +47,33 @@ def test_knn_matches_brute_force(spark):
     assert got == sorted(expected)
 
 
+def test_knn_searches_few_cells_of_clustered_vectors(spark):
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(12, 8)) * 50
+    vecs = np.round(centres[rng.integers(0, 12, 900)] + rng.normal(size=(900, 8)), 1)
+    vecs[600:] = vecs[0]                                              # a third are copies of one vector
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, vector array<double>")
+    asked = df.where("id % 10 = 0").select(F.col("id").alias("query_id"), "vector")
+    hits = knn_search(asked, df, k=5, exclude_self=True, query_block_rows=30, vector_block_rows=40).collect()
+    got = {(r["query_id"], r["rank"]): r["id"] for r in hits}
+    for q in range(0, 900, 10):
+        d = ((vecs - vecs[q]) ** 2).sum(axis=1)
+        assert [got[q, rank] for rank in range(1, 6)] == [j for _, j in sorted((d[j], j) for j in range(900) if j != q)[:5]]
+
+    stored, cells = build_index(df, ["id"], cell_rows=40)
+    others = stored.select(F.size(cells_to_search(cells)("vector", "cell", F.lit(30.0))).alias("n"))
+    assert np.count_nonzero(cells.rows) > 8
+    assert others.agg(F.avg("n")).first()[0] < 0.35 * np.count_nonzero(cells.rows)
+
+
+def test_knn_without_vectors_or_queries(spark):
+    some = spark.createDataFrame([(1, [1.0, 2.0]), (1, [1.0, 2.0])], "id long, vector array<double>")
+    asked = some.select(F.col("id").alias("query_id"), "vector")
+    assert knn_search(asked, some.limit(0)).count() == 0
+    assert knn_search(asked.limit(0), some).count() == 0
+    assert knn_search(asked, some, exclude_self=True).count() == 0
+
+
 def _vector(text):
     v = np.zeros(64)
     for tok in re.findall(r"[^\W_]+", (text or "").lower()):
