@@ -10,6 +10,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from harborline.llm.arrow import add_columns, without
 
+#: Most terms of a vocabulary table; they travel with every task.
+MAX_TERMS = 200_000
+
 #: One of these in an address is enough to reject it.
 STRICT_TERMS = ("casino", "porn", "porno", "slots", "viagra", "xxx")
 #: Several different ones of these in an address reject it.
@@ -38,6 +41,22 @@ def match_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
     return rule, verdict
 
 
+def read_vocabulary(terms: DataFrame, strict_from: float = 1.0) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """(strict, soft) terms of a table ``term, weight``, to be passed to ``filter_urls``.
+
+    A term is strict if its highest weight is at least ``strict_from``, and soft otherwise,
+    also without a weight.  Letter case and spaces around a term do not matter, null and
+    empty terms are left out, and more than ``MAX_TERMS`` different terms are an error.
+    """
+    term = F.lower(F.trim("term"))
+    rows = (terms.where(term != "").groupBy(term.alias("term")).agg(F.max("weight").alias("weight"))
+            .orderBy("term").limit(MAX_TERMS + 1).collect())
+    if len(rows) > MAX_TERMS:
+        raise ValueError(f"the vocabulary has more than {MAX_TERMS} terms")
+    strict = tuple(r.term for r in rows if r.weight is not None and r.weight >= strict_from)
+    return strict, tuple(sorted({r.term for r in rows} - set(strict)))
+
+
 class TermCounter:
     """Counts distinct strict and soft terms that stand between non-alphanumeric characters."""
 
