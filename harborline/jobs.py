@@ -24,7 +24,8 @@ from harborline.operators.nearest import knn_search as exact_knn
 from harborline.operators.retrieval import chunk_words, most_common_length
 from harborline.operators.retrieval import retrieval_confidence as confidence_of
 from harborline.plans import (
-    anomaly, bronze, cars, claims, customers, feeds, gold, kpis, monitoring, policy, rag, refresh, reports, sales,
+    anomaly, bronze, cars, claims, customers, feeds, gold, kpis, monitoring, policy, portfolio, rag, refresh,
+    reports, sales,
 )
 from harborline.session import materialize, use_utc, work_path
 from harborline.sources import landing as landing_src
@@ -610,3 +611,19 @@ def issue_trend_by_load_day(spark, folder):
     """Logged issues per table, column and load day, to see whether feed quality improves."""
     _start(spark, folder)
     return monitoring.issue_trend(combine_issues(_all_issue_logs(spark, folder)))
+
+
+def policy_premium_bands(spark, folder):
+    """Policies and total premium per state and coverage limit."""
+    return portfolio.premium_bands(dim_policy(spark, folder))
+
+
+def loss_ratio_by_bind_year(spark, folder):
+    """Claim payouts against premiums per bind year and coverage limit."""
+    return portfolio.loss_ratios(dim_policy(spark, folder), fact_claims(spark, folder))
+
+
+def customer_portfolio(spark, folder):
+    """Policies, premiums, claims and payouts of every customer in one row."""
+    return portfolio.customer_portfolios(dim_customers(spark, folder), dim_policy(spark, folder),
+                                         fact_claims(spark, folder))
