@@ -342,3 +342,23 @@ def test_names_of_special_tokens_get_their_own_id():
     encoder = tokens.WordEncoder(tokens.default_vocabulary())
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [
         tokenizer().encode(t, add_special_tokens=False).ids for t in texts]
+
+
+@pytest.mark.parametrize("good, bad", [(700, 90), (3, 400), (64, 64)])
+def test_every_labelled_document_takes_part_in_pairs(spark, good, bad):
+    rows = [(i, i < good, [float(i), 1.0]) for i in range(good + bad)]
+    scaled = spark.createDataFrame(rows, "doc_id long, is_good boolean, values array<double>")
+    pairs = classifier.pair_groups(scaled, good, bad).collect()
+    assert {v for r in pairs for v in r.good[::2]} == set(range(good))
+    assert {v for r in pairs for v in r.bad[::2]} == set(range(good, good + bad))
+
+
+def test_loss_slopes_equal_those_of_all_single_pairs(spark):
+    draw, weights = np.random.default_rng(3), np.array([0.5, -1.0])
+    groups = [(draw.normal(size=(m, 2)), draw.normal(size=(n, 2))) for m, n in ((3, 5), (1, 4))]
+    rows = [(g.ravel().tolist(), b.ravel().tolist()) for g, b in groups]
+    gradient, curvature = classifier.loss_slopes(spark.createDataFrame(rows, "good array<double>, bad array<double>"), weights)
+    differences = np.array([x - y for g, b in groups for x in g for y in b])
+    lost = 1 / (1 + np.exp(differences @ weights))
+    assert np.allclose(gradient, -differences.T @ lost / len(lost))
+    assert np.allclose(curvature, (differences.T * (lost * (1 - lost))) @ differences / len(lost))
