@@ -6,13 +6,14 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from harborline import jobs
-from harborline.operators.nearest import build_index, cells_to_search, knn_search
+from harborline.operators.nearest import _nearest_of_group, build_index, cells_to_search, knn_search
 from harborline.operators.retrieval import chunk_words
 from tests.conftest import data_dir
 
@@ -110,3 +111,22 @@ def test_supplied_encoder_path_gives_the_same_answers(spark):
     supplied = {r["question_id"]: (r["answer"], r["source_policies"], r["confidence_score"])
                 for r in jobs.policy_question_answers(spark, folder).collect()}
     assert native == supplied
+
+
+def test_neighbours_of_long_vectors_that_lie_close_together(spark):
+    draw = np.random.default_rng(4)
+    vecs = 1e6 + draw.integers(0, 50, size=(300, 3)) / 64  # lengths say nothing about their distances
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, vector array<double>")
+    hits = knn_search(df.select(F.col("id").alias("query_id"), "vector"), df, k=3, exclude_self=True, vector_block_rows=40)
+    got = {(r.query_id, r["rank"]): (r.id, r.distance) for r in hits.collect()}
+    for q in range(len(vecs)):
+        away = ((vecs - vecs[q]) ** 2).sum(axis=1)
+        nearest = sorted((away[i], i) for i in range(len(vecs)) if i != q)[:3]
+        assert [got[q, n + 1] for n in range(3)] == [(i, d) for d, i in nearest]
+
+
+def test_vectors_beyond_a_query_limit_are_left_out():
+    vectors = pd.DataFrame({"id": range(5), "vector": [[float(i), 0.0] for i in range(5)]})
+    queries = pd.DataFrame({"query_id": [0, 1], "vector": [[0.0, 0.0], [9.0, 0.0]], "limit": [4.0, 1.0]})
+    found = _nearest_of_group(4, ["id"], True)(queries, vectors)
+    assert found.values.tolist() == [[0, 1, 1.0], [0, 2, 4.0]]
