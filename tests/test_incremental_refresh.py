@@ -119,3 +119,14 @@ def test_each_issue_is_explained_once(spark, tmp_path):
             assert all(rows[i] == r for i, r in seen.items())
             seen = rows
     assert len(seen) > 0 and {r.generation_status for r in seen.values()} == {"Success"}
+
+
+def test_arrived_rows_are_stored_and_not_cached(spark, tmp_path, monkeypatch):
+    def no_cache(self, *_):
+        raise AssertionError("wide rows take many times their stored size in a cache")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", no_cache)
+    folder = str(tmp_path / "sales")
+    deliver(spark.read.parquet(f"{data_dir('odd')}/bronze_car_sales.parquet"), folder)
+    log = refresh.refresh_from_feeds(spark, {"sales": folder}, str(tmp_path / "tables"), str(tmp_path / "ckpt"), ["silver_sales"])
+    assert rows_of(refresh.read_table(log, "silver_sales")) == rows_of(sales.silver(spark.read.parquet(folder)))
