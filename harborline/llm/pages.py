@@ -1,10 +1,10 @@
 """Extract the main text of web pages.
 
-Markup settles most blocks: text inside an article is content, and text inside menus,
-footers, adverts, forms and the like is not.  For what it leaves open, the open blocks of
-a site's pages are joined to one token stream; its suffix array finds long passages that
-several pages repeat, and only runs outside them are kept.  Passages of a site too large for
-one task are grouped by hash instead, with the same result.
+Text inside menus, footers, adverts, forms and the like is left out by its markup.  All other
+text of a site's pages, in articles and around them, is joined to one token stream.  Its
+suffix array finds the long passages that several pages show: they are boilerplate unless an
+article holds them, and only runs outside them are kept.  A site too large for one task is
+dealt over several, and its passages are also compared by hash where that can matter.
 """
 
 from __future__ import annotations
@@ -88,8 +88,7 @@ def _names_chrome(name: str) -> bool:
 def blocks_of(html: str | None) -> list[tuple[str, bool]]:
     """(text, settled) of the page's blocks that are or may be content, in page order.
 
-    ``settled`` blocks lie inside an article.  Where a page has one, nothing outside it is
-    returned.
+    ``settled`` blocks lie inside an article.
     """
     html = html or ""
     blocks: list[tuple[str, bool]] = []
@@ -149,8 +148,7 @@ def blocks_of(html: str | None) -> list[tuple[str, bool]]:
         elif name in ARTICLE:
             article += 1
     close_block()
-    inside = [b for b in blocks if b[1]]
-    return inside or blocks
+    return blocks
 
 
 def _raw_end(html: str, name: str, at: int) -> int:
@@ -159,9 +157,10 @@ def _raw_end(html: str, name: str, at: int) -> int:
     return end.end() if end else len(html)
 
 
-def shared_tokens(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
+def shared_tokens(tokens: np.ndarray, pages: np.ndarray, length: int, settled: np.ndarray | None = None) -> np.ndarray:
     """Which tokens lie in a passage of at least ``length`` tokens that two pages share.
 
+    Passages that also stand among the ``settled`` tokens, those of articles, do not count.
     Sorts all suffixes by their first ``length`` tokens, doubling the sorted prefix in each
     step; suffixes that stay equal start the same passage.
     """
@@ -176,7 +175,9 @@ def shared_tokens(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
         ahead = np.zeros(count, dtype=np.int64)
         ahead[:count - step] = rank[step:] + 1
         rank, width = np.unique(rank * (count + 1) + ahead, return_inverse=True)[1].astype(np.int64), width + step
-    whole = pages[:starts] == pages[length - 1:]  # the passage does not run into the next page
+    settled = np.zeros(count, dtype=bool) if settled is None else settled
+    # The passage does not run into the next page, nor out of an article.
+    whole = (pages[:starts] == pages[length - 1:]) & (settled[:starts] == settled[length - 1:])
     suffixes = np.flatnonzero(whole)
     suffixes = suffixes[np.argsort(rank[suffixes], kind="stable")]
     if not len(suffixes):
@@ -185,31 +186,37 @@ def shared_tokens(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     first = np.concatenate(([True], np.diff(group) != 0))
     lowest = np.minimum.reduceat(pages[suffixes], np.flatnonzero(first))
     highest = np.maximum.reduceat(pages[suffixes], np.flatnonzero(first))
-    repeated = suffixes[(lowest < highest)[group]]
+    held = np.logical_or.reduceat(settled[suffixes], np.flatnonzero(first))
+    repeated = suffixes[((lowest < highest) & ~held)[group]]
     edges = np.zeros(count + 1, dtype=np.int64)
     np.add.at(edges, repeated, 1)
     np.add.at(edges, repeated + length, -1)
     return np.cumsum(edges[:-1]) > 0
 
 
-def unique_runs(pages: list[list[str]], length: int = SHARED_TOKENS) -> list[str]:
-    """The text of each page outside the passages that it shares with another page."""
-    words = [[word for block in page for word in block.split(" ")] for page in pages]
-    flat = [word for page in words for word in page]
+def unique_runs(articles: list[list[str]], others: list[list[str]], length: int = SHARED_TOKENS) -> list[str]:
+    """The text of each page outside the passages that it shares with another page.
+
+    A page has blocks in its article and ``others``; where it has an article, the others only
+    tell what the site repeats.
+    """
+    parts = [" ".join(blocks).split(" ") if blocks else [] for page in zip(articles, others) for blocks in page]
+    flat = [word for part in parts for word in part]
     codes = {w: i for i, w in enumerate(dict.fromkeys(flat))}
-    owner = np.repeat(np.arange(len(pages)), [len(page) for page in words])
-    shared = shared_tokens(np.fromiter(map(codes.__getitem__, flat), np.int64, len(flat)), owner, length)
-    kept: list[list[str]] = [[] for _ in pages]
-    for at in np.flatnonzero(~shared).tolist():
-        kept[owner[at]].append(flat[at])
-    return [" ".join(page) for page in kept]
+    part_of = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
+    shared = shared_tokens(np.fromiter(map(codes.__getitem__, flat), np.int64, len(flat)), part_of // 2, length,
+                           part_of % 2 == 0)
+    kept: list[list[str]] = [[] for _ in parts]
+    for at, part in zip(np.flatnonzero(~shared).tolist(), part_of[~shared].tolist()):
+        kept[part].append(flat[at])
+    return [" ".join(kept[2 * i] if blocks else kept[2 * i + 1]) for i, blocks in enumerate(articles)]
 
 
 def passage_keys(blocks: list[str], length: int) -> list[int]:
     """A hash of each passage of ``length`` tokens, by its first token."""
     from xxhash import xxh64_intdigest
 
-    words = " ".join(blocks).split(" ")
+    words = " ".join(blocks).split(" ") if blocks else []
     return [xxh64_intdigest(" ".join(words[i:i + length])) - 2 ** 63 for i in range(len(words) - length + 1)]
 
 
@@ -227,52 +234,75 @@ def unique_runs_of_large_sites(pages: DataFrame, length: int) -> DataFrame:
     """``unique_runs`` over all pages of each ``__host``, whatever their number, as column ``text``."""
     spark = pages.sparkSession
     numbered = materialize(pages.withColumn("__page", F.monotonically_increasing_id()), spark, "large-sites")
-    keys = StructType([StructField("__keys", ArrayType(LongType(), False))])
-    hashed = add_columns(numbered.select("__host", "__page", "__blocks"), ["__blocks"], keys,
-                         lambda: lambda pages: [[list(set(passage_keys(p, length))) for p in pages]], drop=["__blocks"])
-    passages = materialize(hashed.select("__host", "__page", F.explode("__keys").alias("__key")), spark, "passages")
-    shared = (passages.groupBy("__host", "__key").agg(F.min("__page").alias("low"), F.max("__page").alias("high"))
-              .where("low < high").select("__host", "__key"))
-    repeated = passages.join(shared, ["__host", "__key"]).groupBy("__page").agg(F.collect_list("__key").alias("__repeated"))
+
+    def passages(blocks: str) -> DataFrame:
+        keys = StructType([StructField("__keys", ArrayType(LongType(), False))])
+        hashed = add_columns(numbered.select("__host", "__page", blocks), [blocks], keys,
+                             lambda: lambda pages: [[list(set(passage_keys(p, length))) for p in pages]], drop=[blocks])
+        return hashed.select("__host", "__page", F.explode("__keys").alias("__key"))
+
+    others = materialize(passages("__others"), spark, "passages")
+    shared = materialize(others.groupBy("__host", "__key").agg(F.min("__page").alias("low"), F.max("__page").alias("high"))
+                         .where("low < high").select("__host", "__key"), spark, "shared-passages")
+    held = passages("__article").join(shared, ["__host", "__key"], "left_semi").select("__host", "__key")
+    repeated = (others.join(shared.join(held, ["__host", "__key"], "left_anti"), ["__host", "__key"])
+                .groupBy("__page").agg(F.collect_list("__key").alias("__repeated")))
     text = StructType([StructField("text", StringType())])
-    return add_columns(numbered.join(repeated, "__page", "left"), ["__blocks", "__repeated"], text,
-                       lambda: lambda pages, gone: [[outside_passages(p, g, length) for p, g in zip(pages, gone)]])
+    return add_columns(numbered.join(repeated, "__page", "left"), ["__article", "__others", "__repeated"], text,
+                       lambda: lambda articles, others, gone: [[
+                           " ".join(a) if a else outside_passages(o, g, length) for a, o, g in zip(articles, others, gone)]])
+
+
+def _large_sites(pages: DataFrame, pool: int) -> DataFrame:
+    """``__host`` and ``__pools`` of the sites with more than ``pool`` pages, and whether they are ``__mixed``.
+
+    Those have pages without an article, whose passages must be looked for on the whole site.
+    """
+    sizes = pages.groupBy("__host").agg(F.ceil(F.count("*") / pool).cast("int").alias("__pools")).where("__pools > 1")
+    large = materialize(sizes, pages.sparkSession, "site-sizes")
+    found = StructType([StructField("__open", BooleanType())])
+    opened = add_columns(pages.select("__host", "html").join(F.broadcast(large.select("__host")), "__host", "left_semi"),
+                         ["html"], found, lambda: lambda htmls: [[_is_open(blocks_of(h)) for h in htmls]], drop=["html"])
+    mixed = opened.where("__open").select("__host", F.lit(True).alias("__mixed")).distinct()
+    return materialize(large.join(mixed, "__host", "left"), pages.sparkSession, "large-sites")
+
+
+def _is_open(blocks: list[tuple[str, bool]]) -> bool:
+    """Whether a page has text, but no article."""
+    return bool(blocks) and not any(settled for _, settled in blocks)
 
 
 def extract_text(pages: DataFrame, shared: int = SHARED_TOKENS, pool: int = POOL_PAGES) -> DataFrame:
     """``pages`` with ``text``, the main text of ``html``, which is not returned.
 
     White space inside a block becomes one space, and blocks are joined by one.  A null or
-    empty page gives an empty text.  Pages without an article are compared with all other
-    such pages of their host; one task does so for a host of up to ``pool`` of them, and
-    many tasks for a larger one.  Repeated rows stay, and a column ``text`` is
-    replaced.
+    empty page gives an empty text.  Pages are compared with all others of their host; one task
+    does so for up to ``pool`` of them, and many tasks for a larger host.  Repeated rows
+    stay, and a column ``text`` is replaced.
     """
-    fields = StructType([StructField("__blocks", ArrayType(StringType(), False)), StructField("__open", BooleanType())])
-
-    def make():
-        def parse(htmls: list) -> list:
-            found = [blocks_of(h) for h in htmls]
-            return [[[text for text, _ in page] for page in found], [bool(page) and not page[0][1] for page in found]]
+    blocks = ArrayType(StringType(), False)
+    fields = StructType([StructField("__article", blocks), StructField("__others", blocks)])
 
-        return parse
+    def parse(htmls: list) -> list:
+        found = [blocks_of(h) for h in htmls]
+        return [[[text for text, settled in page if settled == inside] for page in found] for inside in (True, False)]
 
     spark = pages.sparkSession
-    parsed = materialize(add_columns(pages, ["html"], fields, make, drop=["html", "text"]), spark, "page-blocks")
+    sited = pages.withColumn("__host", url_parts(F.col("url"))[0])
+    large = _large_sites(sited, pool)
+    dealt = (sited.join(F.broadcast(large), "__host", "left").withColumn(
+        "__pool", F.pmod(F.monotonically_increasing_id(), F.coalesce("__pools", F.lit(1)))).drop("__pools"))
+    split = lambda rows: add_columns(rows.drop("__mixed"), ["html"], fields, lambda: parse, drop=["html", "text"])
+    parsed = split(dealt.where("__mixed IS NULL"))
     names = [c for c in parsed.columns if not c.startswith("__")]
-    settled = parsed.where("NOT __open").select(*[f"`{c}`" for c in names], F.array_join("__blocks", " ").alias("text"))
-    opened = parsed.where("__open").withColumn("__host", url_parts(F.col("url"))[0])
-    if opened.isEmpty():
-        return settled
-    sizes = opened.groupBy("__host").agg((F.count("*") > pool).alias("__large"))
-    sized = materialize(opened.join(sizes, "__host"), spark, "open-pages")
     schema = StructType([parsed.schema[c] for c in names] + [StructField("text", StringType())])
 
     def compare(group: pa.Table) -> pa.Table:
-        texts = unique_runs(group.column("__blocks").to_pylist(), shared)
+        texts = unique_runs(group.column("__article").to_pylist(), group.column("__others").to_pylist(), shared)
         return group.select(names).append_column("text", pa.array(texts, pa.string()))
 
-    prepare(pages)
-    small = sized.where("NOT __large").groupBy("__host").applyInArrow(compare, schema)
-    large = unique_runs_of_large_sites(sized.where("__large"), shared).select(*[f"`{c}`" for c in names], "text")
-    return settled.unionByName(small).unionByName(large)
+    compared = parsed.groupBy("__host", "__pool").applyInArrow(compare, schema)
+    if large.where("__mixed").isEmpty():
+        return compared
+    mixed = unique_runs_of_large_sites(split(dealt.where("__mixed")), shared)
+    return compared.unionByName(mixed.select(*[f"`{c}`" for c in names], "text"))

@@ -154,6 +154,19 @@ def test_passages_that_two_pages_share_go_on_hosts_of_any_size(spark):
             {i: f"words own{i} end{i}" for i in range(24)}
 
 
+def test_pages_with_an_article_tell_what_their_site_repeats(spark):
+    footer, quote = "all the rights to these pages stay with their makers", "a line of eight words that one article holds"
+    # Made-up pages: one without an article, which shows the site's footer and a line that an article holds.
+    rows = [(0, "http://a.b/0", f"<div>{quote}</div><div>own words</div><div>{footer}</div>"),
+            (1, "http://a.b/1", f"<article><p>First</p><p>{quote}</p></article><div>{footer}</div>"),
+            (2, "http://a.b/2", f"<article><p>Second</p></article><div>{quote}</div><div>{footer}</div>"),
+            (3, "http://a.b/3", f"<article><p>Third</p><p>{quote}</p></article>")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for pool in (2, 100):
+        assert {r.page_id: r.text for r in pages.extract_text(table, pool=pool).collect()} == \
+            {0: f"{quote} own words", 1: f"First {quote}", 2: "Second", 3: f"Third {quote}"}
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2), max_size=12), min_size=1, max_size=4), st.integers(1, 4))
 def test_shared_tokens_equal_brute_force(streams, length):
