@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from harborline import jobs
-from harborline.operators.nearest import _nearest_of_group, build_index, cells_to_search, knn_search
+from harborline.operators import nearest
+from harborline.operators.nearest import _nearest_of_group, _Screen, build_index, cells_to_search, knn_search
 from harborline.operators.retrieval import chunk_words
 from tests.conftest import data_dir
 
@@ -130,3 +131,34 @@ def test_vectors_beyond_a_query_limit_are_left_out():
     queries = pd.DataFrame({"query_id": [0, 1], "vector": [[0.0, 0.0], [9.0, 0.0]], "limit": [4.0, 1.0]})
     found = _nearest_of_group(4, ["id"], True)(queries, vectors)
     assert found.values.tolist() == [[0, 1, 1.0], [0, 2, 4.0]]
+
+
+@pytest.mark.parametrize("size, shift", [(1.0, 0.0), (1e-25, 0.0), (1e30, 0.0), (1.0, 1e6)])
+def test_screening_in_single_precision_loses_no_neighbour(size, shift):
+    draw = np.random.default_rng(5)
+    vecs = draw.normal(size=(5000, 6)) * size + shift
+    vecs[4000:4100] = vecs[3]                                         # copies
+    vecs[17, 2] = np.nan
+    away = ((vecs[:300, None] - vecs[None]) ** 2).sum(axis=2)
+    away[np.arange(300), np.arange(300)] = np.inf
+    limits = np.sort(away, axis=1)[:, 5]
+    pairs = _Screen(vecs[:300], vecs, limits).near(slice(0, 256), 5, lambda queries, rows: queries != rows)
+    found = set(zip(*(places.tolist() for places in pairs)))
+    for q in set(range(256)) - {3, 17}:
+        assert {(q, int(row)) for row in np.argsort(away[q], kind="stable")[:5]} <= found
+    assert len([pair for pair in found if 17 not in pair and pair[0] != 3]) < 256 * 40  # few are left to measure exactly
+
+
+def test_each_query_is_copied_for_shelves_of_cells_only(spark, monkeypatch):
+    asked = []
+    search = nearest._search_groups
+    monkeypatch.setattr(nearest, "_search_groups", lambda queries, *rest: asked.append(queries.count()) or search(queries, *rest))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    vecs = np.random.default_rng(6).normal(size=(800, 12))            # without clusters, so every cell stays open
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, vector array<double>")
+    hits = knn_search(df.select(F.col("id").alias("query_id"), "vector"), df, k=2, exclude_self=True, vector_block_rows=20)
+    got = {(r.query_id, r["rank"]): r.id for r in hits.collect()}
+    for q in range(800):
+        away = ((vecs - vecs[q]) ** 2).sum(axis=1)
+        assert [got[q, 1], got[q, 2]] == np.argsort(away, kind="stable")[1:3].tolist()
+    assert asked[0] == 800 and asked[1] <= 800 * 8                    # 40 cells
