@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from harborline import storage
 from harborline.plans import claims, gold, sales
+from harborline.session import work_root
 from harborline.streaming import refresh
 from harborline.streaming.tablelog import TableLog
 from tests.conftest import data_dir
@@ -130,3 +132,16 @@ def test_arrived_rows_are_stored_and_not_cached(spark, tmp_path, monkeypatch):
     deliver(spark.read.parquet(f"{data_dir('odd')}/bronze_car_sales.parquet"), folder)
     log = refresh.refresh_from_feeds(spark, {"sales": folder}, str(tmp_path / "tables"), str(tmp_path / "ckpt"), ["silver_sales"])
     assert rows_of(refresh.read_table(log, "silver_sales")) == rows_of(sales.silver(spark.read.parquet(folder)))
+
+
+def test_arrived_files_are_read_in_place_whatever_their_names(spark, tmp_path):
+    raw = spark.read.parquet(f"{data_dir('odd')}/bronze_car_sales.parquet")
+    deliver(raw, str(tmp_path / "other"))
+    folder = tmp_path / "sales"
+    folder.mkdir()
+    next((tmp_path / "other").glob("*.parquet")).rename(folder / "part {1,2} [a] 100%.parquet")
+    work = work_root(spark)
+    held = set(storage.list_names(spark, work))
+    log = refresh.refresh_from_feeds(spark, {"sales": str(folder)}, str(tmp_path / "tables"), str(tmp_path / "ckpt"), ["silver_sales"])
+    assert rows_of(refresh.read_table(log, "silver_sales")) == rows_of(sales.silver(raw))
+    assert set(storage.list_names(spark, work)) == held               # no second copy of the batch
