@@ -80,6 +80,24 @@ def test_late_policies_and_a_stop_before_commit(spark, tmp_path, monkeypatch):
         claims.metrics(claim_rows, policy_rows))
 
 
+@pytest.mark.parametrize("copied", [1_000_000, 0])
+def test_late_policies_leave_earlier_claims_in_place(spark, tmp_path, monkeypatch, capsys, copied):
+    monkeypatch.setattr(refresh, "COPIED_POLICIES", copied)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to copy unasked
+    odd = data_dir("odd")
+    claim_rows = spark.read.parquet(f"{odd}/bronze_claims.parquet")
+    policy_rows = spark.read.parquet(f"{odd}/bronze_policies.parquet")
+    log = TableLog(spark, str(tmp_path))
+    refresh.join_new_claims(log, {"claims": claim_rows}, 0)
+    log.commit(0)
+    late = refresh.join_new_claims(log, {"policy": policy_rows}, 1)
+    assert rows_of(claims.silver_from_joined(late)) == rows_of(claims.silver(claim_rows, policy_rows))
+    capsys.readouterr()
+    late.explain()
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == (copied == 0)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_repeated_sales_across_steps_count_once(spark, tmp_path):
     raw = spark.read.parquet(f"{data_dir('odd')}/bronze_car_sales.parquet")
     for _ in range(3):
