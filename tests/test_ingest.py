@@ -9,6 +9,7 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from harborline.sources import landing as L
 from tests.conftest import data_dir
@@ -177,3 +178,14 @@ def test_real_files_in_a_folder(spark, tmp_path):
     claims = {r["ClaimID"]: r for r in L.ingest_folder(spark, str(tmp_path), "claims").collect()}
     assert claims["7"]["PolicyID"] == "99999" and claims["8"]["PolicyID"] is None
     assert json.loads(claims["7"]["_rescued_data"])["note"] == "x"
+
+
+@pytest.mark.parametrize("feed", ["sales", "claims"])
+def test_files_stored_in_one_piece_are_parsed_by_many_tasks(spark, feed):
+    files = spark.read.parquet(f"{data_dir('sf0.001')}/landing_files.parquet")
+    copy = F.col("copy").cast("string")  # the same files under twenty made-up folders
+    landing = (files.crossJoin(spark.range(20).withColumnRenamed("id", "copy"))
+               .withColumns({"file_path": F.concat(copy, F.lit("/"), "file_path"), "file_id": F.xxhash64("copy", "file_id")})
+               .drop("copy").coalesce(1))
+    tasks = L.ingest_feed(landing, feed).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 1
